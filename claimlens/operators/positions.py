@@ -180,3 +180,49 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
     """Exact interpolated quantiles of ``value`` per ``keys`` group (NULLs ignored)."""
     pos = ordered_positions(df.select(*keys, value), keys, value)
     return group_quantiles(pos, keys, value, probs)
+
+
+def _local_running(sum_cols: list[str]):
+    """Arrow function adding within-partition running sums and the partition index."""
+
+    def run(batches):
+        part = TaskContext.get().partitionId()
+        carry = {c: 0 for c in sum_cols}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            extra = []
+            for c in sum_cols:
+                vals = pc.fill_null(batch.column(c), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+                cum = np.cumsum(vals) + carry[c]
+                carry[c] = int(cum[-1])
+                extra.append(pa.array(cum))
+            extra.append(pa.array(np.full(batch.num_rows, part, dtype=np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                list(batch.columns) + extra,
+                names=list(batch.schema.names) + [f"_local_{c}" for c in sum_cols] + [_PID])
+
+    return run
+
+
+def running_totals(df: DataFrame, order: list[Column], sum_cols: list[str]) -> DataFrame:
+    """Add ``cum_<c>``: the running total of each integer column in ``order``.
+
+    A global range-partitioned sort spreads the rows over tasks; each sorted
+    partition accumulates its own rows with an Arrow step, and a summary of
+    one row per partition supplies the offsets.  Rows that tie in ``order``
+    get running totals in arbitrary order among themselves, so callers first
+    aggregate to one row per distinct sort key.
+    """
+    fields = df.schema.fields + [T.StructField(f"_local_{c}", T.LongType(), False) for c in sum_cols] + [
+        T.StructField(_PID, T.LongType(), False)]
+    local = (df.orderBy(*order).mapInArrow(_local_running(sum_cols), T.StructType(fields))
+             .checkpoint(eager=True))
+    totals = local.groupBy(_PID).agg(*[F.max(f"_local_{c}").alias(f"_part_{c}") for c in sum_cols])
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_PID, *[F.coalesce(F.sum(f"_part_{c}").over(before), F.lit(0))
+                                    .alias(f"_off_{c}") for c in sum_cols])
+    # One row per sorted partition.
+    joined = local.join(broadcast_if_small(offsets), _PID, "inner")
+    return joined.select(*df.columns, *[(F.col(f"_local_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}")
+                                        for c in sum_cols])

@@ -31,8 +31,10 @@ class Layers:
     def __init__(self, spark: SparkSession, landing: DataFrame, catalog: DataFrame,
                  regions: DataFrame | None = None, workspace: Workspace | None = None,
                  materialize: frozenset[str] | set[str] = DEFAULT_MATERIALIZED,
-                 peer_key: str = "provider_specialty", min_peers: int = peers.MIN_PEERS):
+                 peer_key: str = "provider_specialty", min_peers: int = peers.MIN_PEERS,
+                 raw: DataFrame | None = None):
         self.spark = spark
+        self._raw = raw
         self.landing = landing
         self.catalog = catalog
         self._regions = regions
@@ -70,6 +72,9 @@ class Layers:
 
     @cached_property
     def bronze(self) -> DataFrame:
+        """The raw layer: a loaded one when given, else the catalogued landing lines."""
+        if self._raw is not None:
+            return self._raw
         return catalogued_lines(self.landing, self.catalog)
 
     @cached_property

@@ -15,18 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting a local one only where it is unset."""
+    """The base of the session's checkpoint folder, setting a local one only where it is unset.
+
+    Spark keeps RDD checkpoints in a per-application subfolder of this base;
+    run tables and model artifacts live beside it.
+    """
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
+    if configured:
+        if not current:
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder for cluster runs")
-        configured = tempfile.mkdtemp(prefix="claimlens-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+        return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder for cluster runs")
+    base = tempfile.mkdtemp(prefix="claimlens-")
+    sc.setCheckpointDir(base)
+    return base
 
 
 class Workspace:
