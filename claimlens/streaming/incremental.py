@@ -40,10 +40,11 @@ def _write_batch(catalog: DataFrame, out_path: str, skipped_path: str):
 def _stream_source(spark: SparkSession, landing_path: str) -> tuple[str, str | None]:
     """Folder to watch and optional file-name filter.
 
-    A file stream watches a folder.  When the landing table is a single file,
-    its folder is watched with a filter on the file's name.
+    A file stream watches a folder (release files may sit in subfolders).
+    When the landing table is a single file, its folder is watched with a
+    filter on the file's name.
     """
-    files = spark.read.parquet(landing_path).inputFiles()
+    files = spark.read.option("recursiveFileLookup", "true").parquet(landing_path).inputFiles()
     target = landing_path.rstrip("/")
     if len(files) == 1 and files[0].rstrip("/").endswith(target):
         folder, name = target.rsplit("/", 1)
@@ -55,7 +56,7 @@ def start_incremental_load(spark: SparkSession, landing_path: str, catalog: Data
                            progress_path: str, skipped_path: str, max_files_per_trigger: int | None = None):
     """Start a query that processes every landing file present now, then stops."""
     folder, name = _stream_source(spark, landing_path)
-    reader = spark.readStream.schema(LANDING_SCHEMA)
+    reader = spark.readStream.schema(LANDING_SCHEMA).option("recursiveFileLookup", "true")
     if name:
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
