@@ -25,7 +25,8 @@ def parse_count(c: Column | str) -> Column:
     ignored) and rounds half away from zero.  Thousands separators, masks such
     as ``*``, other junk and values beyond the int range become NULL.
     """
-    return F.round(_decimal_text(c, "decimal(38,10)"), 0).try_cast("int")
+    x = _decimal_text(c, "double")
+    return (F.signum(x) * F.floor(F.abs(x) + F.lit(0.5))).try_cast("int")
 
 
 def parse_quantity(c: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimlens.plans import quality
 from claimlens.plans.layers import CATALOG_TABLE, LANDING_TABLE, Layers
 from claimlens.sources import bronze as raw_layer
-from claimlens.sources.landing import read_catalog, read_landing_parquet
+from claimlens.sources.landing import read_catalog, read_landing_parquet, spread
 from claimlens.sources.manifest import file_manifest as manifest_of
 from claimlens.sources.storage import Workspace
 from claimlens.streaming.incremental import incremental_load
@@ -26,7 +26,7 @@ def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
     """
     landing, catalog = _paths(folder)
     ws = Workspace.fresh(spark, "raw")
-    lines = raw_layer.catalogued_lines(read_landing_parquet(spark, landing), read_catalog(spark, catalog))
+    lines = raw_layer.catalogued_lines(spread(read_landing_parquet(spark, landing)), read_catalog(spark, catalog))
     raw_layer.write_raw_layer(lines, ws.path("bronze"))
     loaded = raw_layer.read_raw_layer(spark, ws.path("bronze"))
     ws.write(raw_layer.file_counts(loaded), "bronze_load_report")
@@ -49,7 +49,7 @@ def bronze_reload_file(spark: SparkSession, folder: str, file_name: str | None =
         file_name = file_name or default_file
         year = default_year if year is None else year
     ws = Workspace.fresh(spark, "raw")
-    raw_layer.write_raw_layer(raw_layer.catalogued_lines(landing, catalog), ws.path("bronze"))
+    raw_layer.write_raw_layer(raw_layer.catalogued_lines(spread(landing), catalog), ws.path("bronze"))
     for _ in range(2):
         raw_layer.replace_file(spark, raw_layer.relabel(landing, file_name, year), ws.path("bronze"), file_name)
     return raw_layer.file_counts(raw_layer.read_raw_layer(spark, ws.path("bronze")))

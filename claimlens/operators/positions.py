@@ -121,7 +121,7 @@ def ordered_positions(df: DataFrame, keys: list[str], value: str) -> DataFrame:
         F.sum("_values").over(group).alias(GROUP_VALUES),
     )
     # One summary row per (sorted partition, group): bounded by partitions + groups.
-    summary = broadcast_if_small(summary)
+    summary = broadcast_if_small(summary.cache())
     joined = join_on_keys(numbered, summary, [_PID, *keys])
     base = F.col("_offset") - F.col("_start")
     return joined.select(
@@ -169,7 +169,7 @@ def group_quantiles(positioned: DataFrame, keys: list[str], value: str,
 def group_mad(positioned: DataFrame, keys: list[str], value: str, medians: DataFrame,
               median_col: str) -> DataFrame:
     """Per group: the unscaled median absolute deviation, median(|x - median(x)|)."""
-    med = broadcast_if_small(medians.select(*keys, F.col(median_col).alias("_median")))
+    med = broadcast_if_small(medians.select(*keys, F.col(median_col).alias("_median")).cache())
     dev = join_on_keys(positioned.select(*keys, value), med, keys).select(
         *keys, F.abs(F.col(value) - F.col("_median")).alias("_abs_dev"))
     pos = ordered_positions(dev, keys, "_abs_dev")
@@ -223,6 +223,6 @@ def running_totals(df: DataFrame, order: list[Column], sum_cols: list[str]) -> D
     offsets = totals.select(_PID, *[F.coalesce(F.sum(f"_part_{c}").over(before), F.lit(0))
                                     .alias(f"_off_{c}") for c in sum_cols])
     # One row per sorted partition.
-    joined = local.join(broadcast_if_small(offsets), _PID, "inner")
+    joined = local.join(broadcast_if_small(offsets.cache()), _PID, "inner")
     return joined.select(*df.columns, *[(F.col(f"_local_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}")
                                         for c in sum_cols])

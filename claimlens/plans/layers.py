@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimlens.plans import gold, peers
 from claimlens.plans.silver import clean_lines
 from claimlens.sources.bronze import catalogued_lines
-from claimlens.sources.landing import read_catalog, read_landing_parquet, read_state_regions
+from claimlens.sources.landing import read_catalog, read_landing_parquet, read_state_regions, spread
 from claimlens.sources.storage import Workspace
 
 LANDING_TABLE = "provider_service_raw"
@@ -75,7 +75,7 @@ class Layers:
         """The raw layer: a loaded one when given, else the catalogued landing lines."""
         if self._raw is not None:
             return self._raw
-        return catalogued_lines(self.landing, self.catalog)
+        return catalogued_lines(spread(self.landing), self.catalog)
 
     @cached_property
     def silver(self) -> DataFrame:

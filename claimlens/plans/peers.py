@@ -88,7 +88,7 @@ def provider_benchmark(py: DataFrame, peer_key: str = "provider_specialty",
     pos = ordered_positions(long, cell, "_x")
     quant = group_quantiles(pos, cell, "_x", {"_p25": 0.25, "_median": 0.5, "_p75": 0.75, "_p90": 0.9})
     mad = group_mad(pos, cell, "_x", quant, "_median")
-    stats = broadcast_if_small(join_on_keys(quant.drop(GROUP_ROWS), mad, cell, "left"))
+    stats = broadcast_if_small(join_on_keys(quant.drop(GROUP_ROWS), mad, cell, "left").cache())
 
     ranked = join_on_keys(pos.select(*long.columns, GROUP_ROWS, percent_rank().alias("_rank")),
                           stats, cell, "left")

@@ -41,6 +41,19 @@ def read_landing_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return out
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a read over the session's parallelism when its file layout yields fewer partitions.
+
+    Large landing areas scan as many splits and are left untouched; a small,
+    unsplittable file (one row group) would otherwise run every narrow step
+    that follows in one or two tasks.  Round-robin spreading is skew-free.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Release catalog: one row per current release file."""
     df = spark.read.parquet(path)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.sources.bronze import vintage_of
+from claimlens.sources.landing import spread
 from claimlens.sources.schema import LANDING_SCHEMA, RAW_COLUMNS
 
 STREAM_COLUMNS = RAW_COLUMNS + ("source_year", "source_file", "source_vintage")
@@ -26,6 +27,7 @@ def _write_batch(catalog: DataFrame, out_path: str, skipped_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # The catalog lists one row per release file.
         listed = F.broadcast(files)
+        batch = spread(batch)
         kept = batch.join(listed, "source_file", "inner").select(
             *RAW_COLUMNS, "source_year", "source_file", vintage_of().alias("source_vintage"))
         (kept.write.mode("overwrite").partitionBy("source_file")
