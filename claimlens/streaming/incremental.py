@@ -27,7 +27,7 @@ def _write_batch(catalog: DataFrame, out_path: str, skipped_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # The catalog lists one row per release file.
         listed = F.broadcast(files)
-        batch = spread(batch)
+        batch = spread(batch).persist()
         kept = batch.join(listed, "source_file", "inner").select(
             *RAW_COLUMNS, "source_year", "source_file", vintage_of().alias("source_vintage"))
         (kept.write.mode("overwrite").partitionBy("source_file")
@@ -35,6 +35,7 @@ def _write_batch(catalog: DataFrame, out_path: str, skipped_path: str):
         skipped = (batch.join(listed, "source_file", "left_anti").groupBy("source_file")
                    .agg(F.count(F.lit(1)).alias("skipped_lines")))
         skipped.write.mode("overwrite").parquet(f"{skipped_path}/batch_id={batch_id}")
+        batch.unpersist()
 
     return write
 
