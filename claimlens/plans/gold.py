@@ -9,7 +9,7 @@ statistics operator instead of a per-group buffer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions import safe_divide
@@ -30,24 +30,36 @@ PROVIDER_YEAR_COLUMNS: tuple[str, ...] = (
 )
 
 
+def smallest_value(col: str) -> Column:
+    """Smallest non-null value of a column that repeats within each group.
+
+    Taken from the group's set of distinct values, a hash-based aggregate that
+    stays tiny because the value repeats; ``min`` on text would force a
+    sort-based aggregate that sorts every line before pre-aggregating.
+    """
+    return F.array_min(F.collect_set(F.col(col)))
+
+
 def provider_year(silver: DataFrame) -> DataFrame:
     """One row per (provider, year): attributes, totals, ratios and change.
 
     Attributes repeat on every line of a provider-year; the smallest non-null
-    value is taken, which is deterministic whatever the line order.  Change is
-    against the provider's previous observed year.
+    value is taken, which is deterministic whatever the line order.  Distinct
+    codes are counted as the size of the provider-year's code set, which the
+    code domain bounds, so the rollup needs one shuffle instead of the two of a
+    distinct aggregate.  Change is against the provider's previous observed year.
     """
     c = F.col
     rolled = silver.groupBy("rendering_npi", "source_year").agg(
-        F.min("provider_last_or_org_name").alias("provider_name"),
-        F.min("provider_entity_type").alias("provider_entity_type"),
-        F.min("provider_specialty").alias("provider_specialty"),
-        F.min("provider_state").alias("provider_state"),
-        F.min("provider_zip5").alias("provider_zip5"),
+        smallest_value("provider_last_or_org_name").alias("provider_name"),
+        smallest_value("provider_entity_type").alias("provider_entity_type"),
+        smallest_value("provider_specialty").alias("provider_specialty"),
+        smallest_value("provider_state").alias("provider_state"),
+        smallest_value("provider_zip5").alias("provider_zip5"),
         F.min("provider_ruca_code").alias("provider_ruca_code"),
-        F.min("provider_ruca_desc").alias("provider_ruca_desc"),
+        smallest_value("provider_ruca_desc").alias("provider_ruca_desc"),
         F.min("is_medicare_participating").alias("is_medicare_participating"),
-        F.countDistinct("hcpcs_code").alias("distinct_hcpcs_codes"),
+        F.size(F.collect_set("hcpcs_code")).cast("bigint").alias("distinct_hcpcs_codes"),
         F.count(F.lit(1)).alias("service_line_count"),
         F.sum(c("total_beneficiaries").cast("bigint")).alias("provider_total_beneficiaries"),
         F.sum(c("total_services").cast("bigint")).alias("provider_total_services"),
@@ -156,7 +168,7 @@ def procedure_year(silver: DataFrame) -> DataFrame:
     """
     keys = ["hcpcs_code", "source_year"]
     totals = silver.groupBy(*keys).agg(
-        F.min("hcpcs_description").alias("hcpcs_description"),
+        smallest_value("hcpcs_description").alias("hcpcs_description"),
         F.min("is_drug_code").alias("is_drug_code"),
         F.countDistinct("rendering_npi").alias("provider_count"),
         F.sum(F.col("total_services").cast("bigint")).alias("total_services"),

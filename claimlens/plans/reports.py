@@ -14,8 +14,8 @@ def year_or_latest(df: DataFrame, year: int | None) -> DataFrame:
     """Rows of ``year``, or of the table's largest year when ``year`` is None."""
     if year is not None:
         return df.filter(F.col("source_year") == F.lit(year))
-    latest = df.agg(F.max("source_year").alias("source_year"))
-    return df.join(F.broadcast(latest), "source_year", "left_semi")
+    # A scalar subquery, so a year-partitioned table is pruned to one partition.
+    return df.filter(F.col("source_year") == df.select(F.max("source_year")).scalar())
 
 
 def payment_trend(py: DataFrame, specialty_year: DataFrame, state_year: DataFrame,

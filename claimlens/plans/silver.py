@@ -77,8 +77,7 @@ def clean_lines(raw: DataFrame, suppression_threshold: int = SUPPRESSION_THRESHO
 def latest_year_lines(silver: DataFrame) -> DataFrame:
     """Lines of the single largest ``source_year`` in the cleaned layer.
 
-    The year is found by an aggregate and applied as a semi join, so a
-    year-partitioned cleaned layer is pruned to one partition at run time.
+    The year is a scalar subquery, so a year-partitioned cleaned layer is
+    pruned to one partition before it is scanned.
     """
-    latest = silver.agg(F.max("source_year").alias("source_year"))
-    return silver.join(F.broadcast(latest), "source_year", "left_semi")
+    return silver.filter(F.col("source_year") == silver.select(F.max("source_year")).scalar())
