@@ -10,7 +10,7 @@ from claimlens.plans import measures as MS
 from claimlens.plans import quality, reports
 from claimlens.plans import star as S
 from claimlens.plans.layers import Layers
-from claimlens.plans.publish import StarTables, export_star, reconcile, require_passed
+from claimlens.plans.publish import StarTables, export_star, read_star, reconcile, require_passed
 from claimlens.sources.storage import Workspace
 
 
@@ -214,8 +214,9 @@ def _published(spark: SparkSession, folder: str, ws: Workspace, lay: Layers | No
     run = model_jobs.find_model_run(spark, folder)
     st = StarTables(lay, run.table("model_predictions") if run else None,
                     run.table("model_metrics") if run else None)
-    published, counts = export_star(st, ws)
-    return lay, published, counts
+    export_star(st, ws)
+    published = read_star(spark, ws.root, list(st.tables()))
+    return lay, published, ws.read("star_export_report")
 
 
 def star_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,7 +243,8 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
                  raw=bronze_load(spark, folder), materialize=set(ALL_TABLES))
     run = model_jobs.train_and_score(spark, lay, Workspace(spark, ws.path("models")))
     st = StarTables(lay, run.table("model_predictions"), run.table("model_metrics"))
-    published, _ = export_star(st, ws)
+    export_star(st, ws)
+    published = read_star(spark, ws.root, list(st.tables()))
     report = ws.write(reconcile(lay, published), "reconciliation_report")
     return require_passed(report)
 

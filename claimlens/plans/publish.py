@@ -72,16 +72,14 @@ class StarTables:
         return out
 
 
-def export_star(star: StarTables, ws: Workspace) -> tuple[dict[str, DataFrame], DataFrame]:
+def export_star(star: StarTables, ws: Workspace) -> DataFrame:
     """Write every table as Parquet under ``star/`` and count each one as written."""
-    published, counts = {}, None
+    counts = None
     for name, df in star.tables().items():
         back = ws.write(df, f"star/{name}")
-        published[name] = back
         c = back.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
-    ws.write(counts, "star_export_report")
-    return published, ws.read("star_export_report")
+    return ws.write(counts, "star_export_report")
 
 
 def read_star(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataFrame]:

@@ -46,11 +46,13 @@ def spread(df: DataFrame) -> DataFrame:
 
     Large landing areas scan as many splits and are left untouched; a small,
     unsplittable file (one row group) would otherwise run every narrow step
-    that follows in one or two tasks.  Round-robin spreading is skew-free.
+    that follows in one or two tasks.  Rows are hashed on all their columns:
+    only exact duplicates share a partition, so no key can concentrate the
+    data, and unlike round-robin the hash needs no sort to be deterministic.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(target, F.xxhash64(*[F.col(c) for c in df.columns]))
     return df
 
 
