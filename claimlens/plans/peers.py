@@ -139,12 +139,11 @@ def provider_benchmark(py: DataFrame, peer_key: str = "provider_specialty",
     ).select(*BENCHMARK_COLUMNS)
 
 
-def outlier_flags(bench: DataFrame) -> DataFrame:
-    """Reliable benchmark rows with the three screening flags and their count.
+def flag_columns() -> tuple[Column, Column, Column]:
+    """The percentile, IQR and robust-z screening flags over benchmark columns.
 
     The percentile flag tests the rank, not the P90 value, so ties at the top
-    are not all flagged.  A NULL z-score (zero MAD) leaves its flag and the
-    method count NULL.
+    are not all flagged.  A NULL z-score (zero MAD) leaves its flag NULL.
     """
     rank = F.col("percentile_rank_payment_per_beneficiary")
     ppb = F.col("payment_per_beneficiary")
@@ -152,6 +151,12 @@ def outlier_flags(bench: DataFrame) -> DataFrame:
     f_iqr = ppb > F.col("specialty_p75_payment_per_beneficiary") + F.lit(IQR_K) * F.col(
         "specialty_iqr_payment_per_beneficiary")
     f_z = F.col("robust_z_payment_per_beneficiary") > F.lit(ROBUST_Z_CUT)
+    return f_pct, f_iqr, f_z
+
+
+def outlier_flags(bench: DataFrame) -> DataFrame:
+    """Reliable benchmark rows with the three screening flags and their count (NULL if a flag is NULL)."""
+    f_pct, f_iqr, f_z = flag_columns()
     return bench.filter(F.col("benchmark_reliable")).select(
         "*",
         f_pct.alias("flag_percentile_method"),

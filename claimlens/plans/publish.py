@@ -47,7 +47,7 @@ class StarTables:
     @cached_property
     def fact_provider_year(self) -> DataFrame:
         lay = self.layers
-        return S.fact_provider_year(lay.provider_year, lay.provider_benchmark, lay.provider_outlier)
+        return S.fact_provider_year(lay.provider_year, lay.provider_benchmark)
 
     def tables(self) -> dict[str, DataFrame]:
         lay = self.layers

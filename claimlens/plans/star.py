@@ -14,11 +14,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.operators.joins import broadcast_if_small
+from claimlens.plans.peers import flag_columns
 
 
-def _latest_known(col: str, order: str = "source_year") -> Column:
-    """Value of ``col`` from the latest ``order`` in which it is non-null."""
-    return F.max_by(F.col(col), F.when(F.col(col).isNotNull(), F.col(order)))
+def _latest_known(history: Column, col: str) -> Column:
+    """From a group's (source_year, ...) history, ``col`` of the latest year in which it is non-null."""
+    known = F.filter(history, lambda h: h[col].isNotNull())
+    return F.array_max(F.transform(known, lambda h: F.struct(h["source_year"].alias("y"), h[col].alias("v"))))["v"]
+
+
+def _latest_attributes(df: DataFrame, key: str, cols: dict[str, str]) -> DataFrame:
+    """Per key, each column's latest non-null value (output name -> input column).
+
+    Rows are unique per (key, year), so a key's history holds at most one
+    entry per year; collecting it is a bounded, hash-based aggregate, where
+    ``max_by`` on text would force a sort-based one.
+    """
+    hist = df.groupBy(key).agg(
+        F.collect_list(F.struct("source_year", *set(cols.values()))).alias("_h"),
+        F.min("source_year").alias("first_observed_year"),
+        F.max("source_year").alias("last_observed_year"))
+    return hist.select(key, *[_latest_known(F.col("_h"), c).alias(name) for name, c in cols.items()],
+                       "first_observed_year", "last_observed_year")
 
 
 def dim_year(py: DataFrame) -> DataFrame:
@@ -45,20 +62,16 @@ PROVIDER_ATTRIBUTES = ("provider_name", "provider_entity_type", "provider_specia
 
 def dim_provider(py: DataFrame) -> DataFrame:
     """Per provider: each attribute from its latest year with a value; first and last year."""
-    return py.groupBy("rendering_npi").agg(
-        *[_latest_known(c).alias(c) for c in PROVIDER_ATTRIBUTES],
-        _latest_known("is_medicare_participating").alias("is_medicare_participating_latest"),
-        F.min("source_year").alias("first_observed_year"),
-        F.max("source_year").alias("last_observed_year"),
-    )
+    cols = {c: c for c in PROVIDER_ATTRIBUTES}
+    cols["is_medicare_participating_latest"] = "is_medicare_participating"
+    return _latest_attributes(py, "rendering_npi", cols)
 
 
 def dim_hcpcs(procedure_year: DataFrame) -> DataFrame:
     """Per procedure code: latest non-null description and drug flag."""
-    return procedure_year.groupBy("hcpcs_code").agg(
-        _latest_known("hcpcs_description").alias("hcpcs_description"),
-        _latest_known("is_drug_code").alias("is_drug_code"),
-    )
+    cols = {"hcpcs_description": "hcpcs_description", "is_drug_code": "is_drug_code"}
+    return _latest_attributes(procedure_year, "hcpcs_code", cols).drop("first_observed_year",
+                                                                       "last_observed_year")
 
 
 def dim_place_of_service(service_lines: DataFrame) -> DataFrame:
@@ -79,20 +92,25 @@ FACT_COLUMNS: tuple[str, ...] = (
 )
 
 
-def fact_provider_year(py: DataFrame, bench: DataFrame, outlier: DataFrame) -> DataFrame:
-    """Provider-year totals with benchmark and outlier status (left joins on the grain)."""
+def fact_provider_year(py: DataFrame, bench: DataFrame) -> DataFrame:
+    """Provider-year totals with benchmark and outlier status.
+
+    Outlier status is a narrow projection of the benchmark row (the outlier
+    table is its flagged subset), so one left join on the grain carries both.
+    """
     keys = ["rendering_npi", "source_year"]
+    f_pct, f_iqr, f_z = flag_columns()
+    tripped = F.coalesce(F.col("benchmark_reliable") & (f_pct | f_iqr | f_z), F.lit(False))
     b = bench.select(*keys, "peer_group_size", "benchmark_reliable",
                      "specialty_median_payment_per_beneficiary", "specialty_p90_payment_per_beneficiary",
                      "percentile_rank_payment_per_beneficiary", "relative_cost_ratio_beneficiary",
-                     "robust_z_payment_per_beneficiary")
-    o = outlier.select(*keys, F.col("is_high_cost_outlier").alias("_outlier"),
-                       F.col("methods_triggered_count").alias("_methods"))
-    joined = py.join(b, keys, "left").join(o, keys, "left")
+                     "robust_z_payment_per_beneficiary", tripped.alias("_outlier"),
+                     (f_pct.cast("int") + f_iqr.cast("int") + f_z.cast("int")).alias("_methods"))
+    joined = py.join(b, keys, "left")
     return joined.select(
         *FACT_COLUMNS[:-2],
         F.coalesce(F.col("_outlier"), F.lit(False)).alias("is_high_cost_outlier"),
-        F.coalesce(F.col("_methods"), F.lit(0)).alias("outlier_methods_triggered_count"),
+        F.coalesce(F.when(F.col("_outlier"), F.col("_methods")), F.lit(0)).alias("outlier_methods_triggered_count"),
     )
 
 
