@@ -101,8 +101,8 @@ latest_lines AS (
 ),
 spec_base AS (
   SELECT provider_specialty, source_year, count(DISTINCT rendering_npi) AS provider_count,
-    sum(provider_total_beneficiaries) AS specialty_total_beneficiary_lines,
-    sum(provider_total_services) AS specialty_total_services,
+    CAST(sum(provider_total_beneficiaries) AS BIGINT) AS specialty_total_beneficiary_lines,
+    CAST(sum(provider_total_services) AS BIGINT) AS specialty_total_services,
     sum(provider_total_medicare_payment) AS specialty_total_medicare_payment,
     avg(payment_per_beneficiary) AS specialty_avg_payment_per_beneficiary,
     median(payment_per_beneficiary) AS specialty_median_payment_per_beneficiary,
@@ -121,8 +121,8 @@ specialty_year AS (
 ),
 state_base AS (
   SELECT provider_state, source_year, count(DISTINCT rendering_npi) AS provider_count,
-    sum(provider_total_beneficiaries) AS state_total_beneficiary_lines,
-    sum(provider_total_services) AS state_total_services,
+    CAST(sum(provider_total_beneficiaries) AS BIGINT) AS state_total_beneficiary_lines,
+    CAST(sum(provider_total_services) AS BIGINT) AS state_total_services,
     sum(provider_total_medicare_payment) AS state_total_medicare_payment
   FROM provider_year WHERE provider_state IS NOT NULL AND provider_state <> '' GROUP BY 1, 2
 ),
@@ -303,8 +303,8 @@ FROM (SELECT source_file, count(*) AS data_rows, count(DISTINCT Rndrng_NPI) AS d
       FROM provider_service_raw GROUP BY 1) f
 FULL OUTER JOIN release_catalog c ON f.source_file = c.file_name"""
 CORE_TOTALS_SQL = _q("""SELECT source_year, sum(provider_total_medicare_payment) AS total_medicare_payments,
-  count(DISTINCT rendering_npi) AS provider_count, sum(provider_total_services) AS total_services,
-  sum(provider_total_beneficiaries) AS total_beneficiary_lines,
+  count(DISTINCT rendering_npi) AS provider_count, CAST(sum(provider_total_services) AS BIGINT) AS total_services,
+  CAST(sum(provider_total_beneficiaries) AS BIGINT) AS total_beneficiary_lines,
   sum(provider_total_submitted_charge) AS total_submitted_charges,
   sum(provider_total_allowed_amount) AS total_allowed_amount FROM fact_provider_year GROUP BY 1""")
 CORE_RATIOS_SQL = _q("""SELECT source_year,
@@ -333,17 +333,20 @@ OUTLIER_MEASURES_SQL = _q("""SELECT source_year,
   'Statistical outliers represent unusual utilization or cost patterns relative to peer providers and do not by themselves indicate fraud, waste, abuse, or improper billing.' AS disclaimer
   FROM fact_provider_year GROUP BY 1""")
 SPECIALTY_MEASURES_SQL = _q("""SELECT provider_specialty,
-  sum(specialty_total_medicare_payment) AS specialty_total_payments, sum(provider_count) AS specialty_provider_count,
+  sum(specialty_total_medicare_payment) AS specialty_total_payments,
+  CAST(sum(provider_count) AS BIGINT) AS specialty_provider_count,
   avg(specialty_share_of_national_spend) AS share_of_national_spend,
   sum(specialty_total_medicare_payment) / NULLIF(sum(provider_count), 0) AS payment_per_provider
   FROM specialty_year GROUP BY 1""")
 STATE_MEASURES_SQL = _q("""SELECT provider_state,
-  sum(state_total_medicare_payment) AS state_total_payments, sum(provider_count) AS state_provider_count,
+  sum(state_total_medicare_payment) AS state_total_payments,
+  CAST(sum(provider_count) AS BIGINT) AS state_provider_count,
   avg(state_share_of_national_spend) AS share_of_national_spend,
   sum(state_total_medicare_payment) / NULLIF(sum(provider_count), 0) AS payment_per_provider
   FROM state_year GROUP BY 1""")
 PROCEDURE_MEASURES_SQL = _q("""SELECT hcpcs_code, sum(total_medicare_payment) AS procedure_total_payments,
-  sum(total_services) AS procedure_total_services, sum(provider_count) AS procedure_provider_count,
+  CAST(sum(total_services) AS BIGINT) AS procedure_total_services,
+  CAST(sum(provider_count) AS BIGINT) AS procedure_provider_count,
   sum(total_medicare_payment) / NULLIF(sum(total_services), 0) AS payment_per_service
   FROM procedure_year GROUP BY 1""")
 SERVICE_LINE_MEASURES_SQL = _q("""SELECT sum(est_total_medicare_payment) AS service_line_payments,
@@ -365,7 +368,7 @@ HIGH_COST_FEATURES_SQL = _q("""SELECT b.rendering_npi, b.source_year, b.provider
   CAST(b.percentile_rank_payment_per_beneficiary >= 0.9 AS INTEGER) AS is_high_cost_p90
   FROM provider_benchmark b JOIN provider_year p USING (rendering_npi, source_year) WHERE b.benchmark_reliable""")
 BENCHMARK_COVERAGE_SQL = _q("""SELECT benchmark_reliable, count(*) AS row_count,
-  100.0 * count(*) / sum(count(*)) OVER () AS pct FROM provider_benchmark GROUP BY 1""")
+  CAST(100.0 * count(*) / sum(count(*)) OVER () AS DOUBLE) AS pct FROM provider_benchmark GROUP BY 1""")
 METHOD_AGREEMENT_SQL = _q("""SELECT methods_triggered_count, count(*) AS row_count FROM provider_outlier GROUP BY 1""")
 PAYMENT_TREND_SQL = _q("""
   SELECT 'provider' AS fact, source_year, sum(provider_total_medicare_payment) AS total_payment FROM provider_year GROUP BY 2
@@ -414,7 +417,7 @@ STATE_DETAIL_SQL = _q("""SELECT s.provider_state, r.state_name, r.census_region,
   s.state_share_of_national_spend AS share_of_national_spend, s.payment_per_provider, s.payment_per_beneficiary
   FROM state_year s LEFT JOIN state_regions r ON s.provider_state = r.state_code""")
 PROCEDURE_DETAIL_SQL = _q("""SELECT p.hcpcs_code, d.hcpcs_description, sum(p.total_medicare_payment) AS total_payments,
-  sum(p.total_services) AS total_services, sum(p.provider_count) AS provider_count,
+  CAST(sum(p.total_services) AS BIGINT) AS total_services, CAST(sum(p.provider_count) AS BIGINT) AS provider_count,
   sum(p.total_medicare_payment) / NULLIF(sum(p.total_services), 0) AS payment_per_service
   FROM procedure_year p LEFT JOIN dim_hcpcs d USING (hcpcs_code) GROUP BY 1, 2""")
 PROCEDURE_BY_STATE_SQL = _q("""SELECT l.hcpcs_code, d.provider_state, r.state_name,
@@ -433,7 +436,7 @@ DIM_PLACE_OF_SERVICE_SQL = _q("""SELECT DISTINCT place_of_service FROM latest_li
 FACT_PROVIDER_YEAR_SQL = _q("SELECT * FROM fact_provider_year")
 GEOGRAPHY_ROLLUP_SQL = _q("""SELECT s.source_year, r.census_region, r.census_division, r.state_name,
   CAST(grouping(r.census_region) + grouping(r.census_division) + grouping(r.state_name) AS INTEGER) AS level,
-  sum(s.state_total_medicare_payment) AS total_payment, sum(s.provider_count) AS provider_count
+  sum(s.state_total_medicare_payment) AS total_payment, CAST(sum(s.provider_count) AS BIGINT) AS provider_count
   FROM state_year s LEFT JOIN state_regions r ON s.provider_state = r.state_code
   GROUP BY GROUPING SETS ((s.source_year, r.census_region, r.census_division, r.state_name),
     (s.source_year, r.census_region, r.census_division), (s.source_year, r.census_region), (s.source_year))""")
