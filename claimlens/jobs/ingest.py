@@ -9,6 +9,7 @@ from claimlens.plans import quality
 from claimlens.plans.layers import CATALOG_TABLE, LANDING_TABLE, Layers
 from claimlens.sources import bronze as raw_layer
 from claimlens.sources.landing import read_catalog, read_landing_parquet, spread
+from claimlens.sources.manifest import file_checksums as checksums_of
 from claimlens.sources.manifest import file_manifest as manifest_of
 from claimlens.sources.storage import Workspace
 from claimlens.streaming.incremental import incremental_load
@@ -63,6 +64,12 @@ def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
                     "file_manifest")
 
 
+def file_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte size and SHA-256 of every file holding landing lines, to audit deliveries."""
+    landing, _ = _paths(folder)
+    return checksums_of(spark, landing)
+
+
 def incremental_release_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stream landing lines into the raw layer until all arrived input is processed."""
     landing, catalog = _paths(folder)

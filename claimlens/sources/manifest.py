@@ -34,6 +34,6 @@ def file_checksums(spark: SparkSession, path: str) -> DataFrame:
     Spark's binary file reader holds one whole file per row, so it is limited
     to files below 2 GiB.
     """
-    files = spark.read.format("binaryFile").load(path)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     return files.select(F.element_at(F.split("path", "/"), -1).alias("source_file"),
                         F.col("length").alias("bytes"), F.sha2("content", 256).alias("sha256"))

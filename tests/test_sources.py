@@ -109,3 +109,17 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
     assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
     skip = spark.read.parquet(skipped).groupBy("source_file").agg(F.sum("skipped_lines").alias("n")).collect()
     assert [(r["source_file"], r["n"]) for r in skip] == [("superseded.csv", 1)]
+
+
+def test_checksums_match_hashlib(spark):
+    import hashlib
+
+    from claimlens.sources.manifest import file_checksums
+
+    folder = tempfile.mkdtemp(prefix="claimlens-sum-")
+    path = os.path.join(folder, "release.csv")
+    with open(path, "wb") as f:
+        f.write(b"Rndrng_NPI\n1\n2\n")
+    row = file_checksums(spark, folder).first()
+    assert row["source_file"] == "release.csv" and row["bytes"] == 16
+    assert row["sha256"] == hashlib.sha256(b"Rndrng_NPI\n1\n2\n").hexdigest()
