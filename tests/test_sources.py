@@ -118,8 +118,9 @@ def test_checksums_match_hashlib(spark):
 
     folder = tempfile.mkdtemp(prefix="claimlens-sum-")
     path = os.path.join(folder, "release.csv")
+    data = b"Rndrng_NPI\n1\n2\n"
     with open(path, "wb") as f:
-        f.write(b"Rndrng_NPI\n1\n2\n")
+        f.write(data)
     row = file_checksums(spark, folder).first()
-    assert row["source_file"] == "release.csv" and row["bytes"] == 16
-    assert row["sha256"] == hashlib.sha256(b"Rndrng_NPI\n1\n2\n").hexdigest()
+    assert row["source_file"] == "release.csv" and row["bytes"] == len(data)
+    assert row["sha256"] == hashlib.sha256(data).hexdigest()
