@@ -39,6 +39,8 @@ _ID = "_row_id"
 _TIE = "_tie_id"
 _PID = "_part"
 _ID_SHIFT = 33  # monotonically increasing id layout: partition index in the upper bits
+_SALT = "_tie_break"
+_SALT_SEED = 17
 
 
 def _numbering(compare: list[str], float_cols: set[str]):
@@ -95,14 +97,21 @@ def ordered_positions(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     (position of the first row with the same value, i.e. the number of rows
     with a smaller value), ``_group_rows`` and ``_group_values`` (rows and
     non-null values in the group).
+
+    A random tie-break in the sort key spreads rows with equal values over
+    several partitions, so even one value repeated on a third of all rows is
+    sorted and numbered by many tasks.  Runs of equal values that cross a
+    partition boundary are then joined up through a table of one row per
+    partition.
     """
-    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc_nulls_last()]
+    order = ([F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc_nulls_last()]
+             + [F.col(_SALT).asc()])
     compare = list(keys) + [value]
     float_cols = {f.name for f in df.schema.fields
                   if f.name in compare and isinstance(f.dataType, (T.DoubleType, T.FloatType))}
     out_schema = T.StructType(df.schema.fields + [
         T.StructField(_ID, T.LongType(), False), T.StructField(_TIE, T.LongType(), False)])
-    numbered = (df.orderBy(*order)
+    numbered = (df.withColumn(_SALT, F.rand(_SALT_SEED)).orderBy(*order).drop(_SALT)
                 .mapInArrow(_numbering(compare, float_cols), out_schema)
                 .checkpoint(eager=True)
                 .withColumn(_PID, F.shiftright(F.col(_ID), _ID_SHIFT)))
@@ -124,13 +133,53 @@ def ordered_positions(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     summary = broadcast_if_small(summary.cache())
     joined = join_on_keys(numbered, summary, [_PID, *keys])
     base = F.col("_offset") - F.col("_start")
-    return joined.select(
-        *df.columns,
+    positioned = joined.select(
+        *df.columns, _PID, _ID, _TIE,
         (base + F.col(_ID)).alias(POS),
         (base + F.col(_TIE)).alias(FIRST_POS),
         F.col(GROUP_ROWS),
         F.col(GROUP_VALUES),
     )
+    return _join_cross_partition_runs(positioned, compare)
+
+
+def _join_cross_partition_runs(positioned: DataFrame, compare: list[str]) -> DataFrame:
+    """Give rows whose run of equal values began in an earlier partition that run's first position.
+
+    Per partition: its first row (values, first position) and the start of its
+    last run.  A partition continues its predecessor when its first row equals
+    the predecessor's last row; a chain of partitions that each hold a single
+    run carries the start forward.  The table has one row per partition.
+    """
+    row = F.struct(*[F.col(c) for c in compare])
+    edges = positioned.groupBy(_PID).agg(
+        F.min_by(row, F.col(_ID)).alias("_first_row"),
+        F.max_by(row, F.col(_ID)).alias("_last_row"),
+        F.max_by(F.col(FIRST_POS), F.col(_ID)).alias("_last_run_start"),
+        F.min(_ID).alias("_first_tie"),
+        F.max_by(F.col(_TIE), F.col(_ID)).alias("_last_tie"),
+    )
+    ordered = Window.orderBy(_PID)
+    continues = F.col("_first_row").eqNullSafe(F.lag("_last_row").over(ordered))
+    single_run = F.col("_first_tie") == F.col("_last_tie")
+    marked = edges.select(_PID, "_last_run_start", "_first_tie",
+                          F.coalesce(continues, F.lit(False)).alias("_continues"), single_run.alias("_single"))
+    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    carried = marked.select(
+        _PID, "_first_tie", "_continues",
+        F.last(F.when(~(F.col("_continues") & F.col("_single")), F.col("_last_run_start")), ignorenulls=True)
+        .over(upto).alias("_run_start"))
+    fixes = carried.select(_PID, "_first_tie", F.lag("_run_start").over(ordered).alias("_carried_start"),
+                           "_continues").filter(F.col("_continues")).drop("_continues")
+    # One row per sorted partition at most.
+    fixes = broadcast_if_small(fixes.cache())
+    out = positioned.join(fixes, _PID, "left")
+    in_first_run = F.col(_TIE) == F.col("_first_tie")
+    return out.select(
+        *[c for c in positioned.columns if c not in (_PID, _ID, _TIE, FIRST_POS)],
+        F.when(in_first_run & F.col("_carried_start").isNotNull(), F.col("_carried_start"))
+        .otherwise(F.col(FIRST_POS)).alias(FIRST_POS),
+    ).select(*[c for c in positioned.columns if c not in (_PID, _ID, _TIE)])
 
 
 def percent_rank() -> Column:

@@ -98,3 +98,23 @@ def test_correlation_handles_constants_and_pairs(spark):
     assert len(c) == 9
     assert c[("x", "y")] == pytest.approx(np.corrcoef([1, 2, 3], [2, 4.1, 5.9])[0, 1])
     assert c[("x", "x")] == 1.0 and c[("k", "k")] is None and c[("x", "k")] is None
+
+
+def test_repeated_value_spread_over_partitions(spark):
+    """One value repeated on most rows of a group is split across tasks and still ranked exactly."""
+    rng = np.random.default_rng(5)
+    n = 6000
+    keys = np.where(rng.random(n) < 0.5, "hot", "cold")
+    vals = np.where(rng.random(n) < 0.6, 31.5, np.round(rng.random(n) * 100, 0))
+    df = spark.createDataFrame(pd.DataFrame({"k": keys, "v": vals}))
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = ordered_positions(df, ["k"], "v").select("k", "v", "_pos", percent_rank().alias("pr")).toPandas()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for _, g in got.groupby("k"):
+        expected = (g["v"].rank(method="min") - 1) / (len(g) - 1)
+        assert np.allclose(expected.values, g["pr"].values)
+        assert sorted(g["_pos"]) == list(range(len(g)))
