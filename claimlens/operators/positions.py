@@ -171,9 +171,8 @@ def _join_cross_partition_runs(positioned: DataFrame, compare: list[str]) -> Dat
         .over(upto).alias("_run_start"))
     fixes = carried.select(_PID, "_first_tie", F.lag("_run_start").over(ordered).alias("_carried_start"),
                            "_continues").filter(F.col("_continues")).drop("_continues")
-    # One row per sorted partition at most.
-    fixes = broadcast_if_small(fixes.cache())
-    out = positioned.join(fixes, _PID, "left")
+    # At most one row per sorted partition, a bound known without counting.
+    out = positioned.join(F.broadcast(fixes), _PID, "left")
     in_first_run = F.col(_TIE) == F.col("_first_tie")
     return out.select(
         *[c for c in positioned.columns if c not in (_PID, _ID, _TIE, FIRST_POS)],
@@ -271,7 +270,7 @@ def running_totals(df: DataFrame, order: list[Column], sum_cols: list[str]) -> D
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_PID, *[F.coalesce(F.sum(f"_part_{c}").over(before), F.lit(0))
                                     .alias(f"_off_{c}") for c in sum_cols])
-    # One row per sorted partition.
-    joined = local.join(broadcast_if_small(offsets.cache()), _PID, "inner")
+    # One row per sorted partition, a bound known without counting.
+    joined = local.join(F.broadcast(offsets), _PID, "inner")
     return joined.select(*df.columns, *[(F.col(f"_local_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}")
                                         for c in sum_cols])
