@@ -120,65 +120,69 @@ def ordered_positions(df: DataFrame, keys: list[str], value: str) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"),
         F.count(F.col(value)).alias("_values"),
         F.min(_ID).alias("_start"),
+        F.max(_ID).alias("_end"),
+        F.min_by(F.col(value), F.col(_ID)).alias("_first_value"),
+        F.max_by(F.col(value), F.col(_ID)).alias("_last_value"),
+        F.max_by(F.col(_TIE), F.col(_ID)).alias("_last_tie"),
     )
     group = Window.partitionBy(*keys) if keys else Window.partitionBy()
     before = group.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     summary = per_part.select(
-        _PID, *keys, "_start",
+        _PID, *keys, "_start", "_end", "_first_value", "_last_value", "_last_tie",
         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
         F.sum("_rows").over(group).alias(GROUP_ROWS),
         F.sum("_values").over(group).alias(GROUP_VALUES),
     )
     # One summary row per (sorted partition, group): bounded by partitions + groups.
     summary = broadcast_if_small(summary.cache())
-    joined = join_on_keys(numbered, summary, [_PID, *keys])
+    fixes = _cross_partition_runs(summary, keys)
+    joined = join_on_keys(numbered, summary.select(_PID, *keys, "_start", "_offset", GROUP_ROWS, GROUP_VALUES),
+                          [_PID, *keys])
+    # At most one row per sorted partition, a bound known without counting.
+    joined = joined.join(F.broadcast(fixes), _PID, "left")
     base = F.col("_offset") - F.col("_start")
-    positioned = joined.select(
-        *df.columns, _PID, _ID, _TIE,
+    own_first = base + F.col(_TIE)
+    carried = F.when((F.col(_TIE) == F.col("_first_id")) & F.col("_carried_start").isNotNull(),
+                     F.col("_carried_start"))
+    return joined.select(
+        *df.columns,
         (base + F.col(_ID)).alias(POS),
-        (base + F.col(_TIE)).alias(FIRST_POS),
+        F.coalesce(carried, own_first).alias(FIRST_POS),
         F.col(GROUP_ROWS),
         F.col(GROUP_VALUES),
     )
-    return _join_cross_partition_runs(positioned, compare)
 
 
-def _join_cross_partition_runs(positioned: DataFrame, compare: list[str]) -> DataFrame:
-    """Give rows whose run of equal values began in an earlier partition that run's first position.
+def _cross_partition_runs(summary: DataFrame, keys: list[str]) -> DataFrame:
+    """Per partition whose first run continues from earlier partitions: that run's first position.
 
-    Per partition: its first row (values, first position) and the start of its
-    last run.  A partition continues its predecessor when its first row equals
-    the predecessor's last row; a chain of partitions that each hold a single
-    run carries the start forward.  The table has one row per partition.
+    Built from the (partition, group) summary alone.  A partition continues
+    its predecessor when its first row has the same keys and value as the
+    predecessor's last row; a chain of partitions that each hold one run
+    carries the run's start forward.  One row per partition at most.
     """
-    row = F.struct(*[F.col(c) for c in compare])
-    edges = positioned.groupBy(_PID).agg(
-        F.min_by(row, F.col(_ID)).alias("_first_row"),
-        F.max_by(row, F.col(_ID)).alias("_last_row"),
-        F.max_by(F.col(FIRST_POS), F.col(_ID)).alias("_last_run_start"),
-        F.min(_ID).alias("_first_tie"),
-        F.max_by(F.col(_TIE), F.col(_ID)).alias("_last_tie"),
+    first = F.struct(*[F.col(k) for k in keys], F.col("_first_value").alias("_v"))
+    last = F.struct(*[F.col(k) for k in keys], F.col("_last_value").alias("_v"))
+    last_run_start = F.col("_offset") + F.col("_last_tie") - F.col("_start")
+    edges = summary.groupBy(_PID).agg(
+        F.min_by(first, F.col("_start")).alias("_first_row"),
+        F.max_by(last, F.col("_end")).alias("_last_row"),
+        F.min("_start").alias("_first_id"),
+        F.max_by(last_run_start, F.col("_end")).alias("_last_run_start"),
+        F.max_by(F.col("_last_tie"), F.col("_end")).alias("_last_tie"),
     )
     ordered = Window.orderBy(_PID)
-    continues = F.col("_first_row").eqNullSafe(F.lag("_last_row").over(ordered))
-    single_run = F.col("_first_tie") == F.col("_last_tie")
-    marked = edges.select(_PID, "_last_run_start", "_first_tie",
-                          F.coalesce(continues, F.lit(False)).alias("_continues"), single_run.alias("_single"))
+    continues = F.coalesce(F.col("_first_row").eqNullSafe(F.lag("_last_row").over(ordered)), F.lit(False))
+    single_run = F.col("_first_id") == F.col("_last_tie")
+    marked = edges.select(_PID, "_first_id", "_last_run_start", continues.alias("_continues"),
+                          single_run.alias("_single"))
     upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    carried = marked.select(
-        _PID, "_first_tie", "_continues",
+    chained = marked.select(
+        _PID, "_first_id", "_continues",
         F.last(F.when(~(F.col("_continues") & F.col("_single")), F.col("_last_run_start")), ignorenulls=True)
         .over(upto).alias("_run_start"))
-    fixes = carried.select(_PID, "_first_tie", F.lag("_run_start").over(ordered).alias("_carried_start"),
-                           "_continues").filter(F.col("_continues")).drop("_continues")
-    # At most one row per sorted partition, a bound known without counting.
-    out = positioned.join(F.broadcast(fixes), _PID, "left")
-    in_first_run = F.col(_TIE) == F.col("_first_tie")
-    return out.select(
-        *[c for c in positioned.columns if c not in (_PID, _ID, _TIE, FIRST_POS)],
-        F.when(in_first_run & F.col("_carried_start").isNotNull(), F.col("_carried_start"))
-        .otherwise(F.col(FIRST_POS)).alias(FIRST_POS),
-    ).select(*[c for c in positioned.columns if c not in (_PID, _ID, _TIE)])
+    return (chained.select(_PID, "_first_id", "_continues", F.lag("_run_start").over(ordered).alias("_carried_start"))
+            .filter(F.col("_continues")).drop("_continues"))
 
 
 def percent_rank() -> Column:
