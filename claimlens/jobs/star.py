@@ -15,7 +15,7 @@ from claimlens.sources.storage import Workspace
 
 
 def _star(spark: SparkSession, folder: str, with_models: bool = False) -> StarTables:
-    lay = Layers.from_folder(spark, folder)
+    lay = Layers.from_folder(spark, folder, materialize={"provider_year", "provider_benchmark", "procedure_year"})
     if not with_models:
         return StarTables(lay)
     run = model_jobs.model_run(spark, folder)

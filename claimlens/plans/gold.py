@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from claimlens.functions import safe_divide
 from claimlens.operators.change import period_change, share_of_total
 from claimlens.operators.joins import broadcast_if_small, join_on_keys
-from claimlens.operators.positions import exact_quantiles
+from claimlens.operators.positions import GROUP_VALUES, POS, exact_quantiles, ordered_positions
 from claimlens.plans.silver import latest_year_lines
 
 PROVIDER_YEAR_COLUMNS: tuple[str, ...] = (
@@ -164,25 +164,37 @@ def procedure_year(silver: DataFrame) -> DataFrame:
 
     The mean and median are unweighted over the lines' average payment.  One
     code can hold a large share of all lines, so its median comes from the
-    range-partitioned order statistics rather than a single-task buffer.
+    range-partitioned order statistics rather than a single-task buffer.  The
+    columns the totals need travel through that one sort, so the lines are
+    scanned once and totals and median come from a single aggregate.
     """
     keys = ["hcpcs_code", "source_year"]
-    totals = silver.groupBy(*keys).agg(
+    value = "avg_medicare_payment_amt"
+    lines = silver.select(*keys, value, "hcpcs_description", "is_drug_code", "rendering_npi",
+                          "total_services", "total_beneficiaries", "est_total_medicare_payment")
+    pos = ordered_positions(lines, keys, value)
+    m = F.col(GROUP_VALUES)
+    lo = F.floor((m - 1) * F.lit(0.5))
+    rolled = pos.groupBy(*keys).agg(
         smallest_value("hcpcs_description").alias("hcpcs_description"),
         F.min("is_drug_code").alias("is_drug_code"),
         F.countDistinct("rendering_npi").alias("provider_count"),
         F.sum(F.col("total_services").cast("bigint")).alias("total_services"),
         F.sum(F.col("total_beneficiaries").cast("bigint")).alias("total_beneficiary_lines"),
         F.sum("est_total_medicare_payment").alias("total_medicare_payment"),
-        F.avg("avg_medicare_payment_amt").alias("avg_payment_per_service"),
+        F.avg(value).alias("avg_payment_per_service"),
+        F.max(GROUP_VALUES).alias("_m"),
+        F.max(F.when(F.col(POS) == lo, F.col(value))).alias("_lo"),
+        F.max(F.when(F.col(POS) == lo + 1, F.col(value))).alias("_hi"),
     )
-    medians = exact_quantiles(silver.select(*keys, "avg_medicare_payment_amt"), keys,
-                              "avg_medicare_payment_amt", {"median_payment_per_service": 0.5})
-    joined = join_on_keys(totals, medians.select(*keys, "median_payment_per_service"), keys, "left")
-    shaped = joined.select(
+    h = (F.col("_m") - 1) * F.lit(0.5)
+    frac = h - F.floor(h)
+    median = F.when(F.col("_m") > 0, F.when((frac == 0) | F.col("_hi").isNull(), F.col("_lo"))
+                    .otherwise(F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac))
+    shaped = rolled.select(
         "hcpcs_code", "hcpcs_description", "is_drug_code", "source_year", "provider_count",
         "total_services", "total_beneficiary_lines", "total_medicare_payment", "avg_payment_per_service",
-        "median_payment_per_service",
+        median.alias("median_payment_per_service"),
     )
     return period_change(shaped, ["hcpcs_code"], "source_year", {
         "total_medicare_payment": ("yoy_payment_change", "yoy_payment_pct_change"),
