@@ -23,9 +23,9 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("row_count"))
     table = rng.filter(F.col("_lo").isNotNull()).select(
         "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
+    span = F.col("_hi") - F.col("_lo")
     return (table.join(counts, "bin", "left")
             .select("bin",
-                    (F.col("_lo") + F.col("bin") * width).alias("bin_lower"),
-                    (F.col("_lo") + (F.col("bin") + 1) * width).alias("bin_upper"),
+                    (F.col("_lo") + F.col("bin") * span / F.lit(bins)).alias("bin_lower"),
+                    (F.col("_lo") + (F.col("bin") + 1) * span / F.lit(bins)).alias("bin_upper"),
                     F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count")))
