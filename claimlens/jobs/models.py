@@ -2,8 +2,8 @@
 
 Training both boosted-tree models is the expensive step.  ``model_run``
 trains them once per input snapshot (the landing and catalog files, by path,
-size and modification time, plus the model settings), in two parallel
-threads, and saves models, predictions, importances and metrics under the
+size and modification time, plus the model settings and the library code), in
+two parallel threads, and saves models, predictions, importances and metrics under the
 checkpoint folder; every job that consumes models reuses that run.
 """
 
@@ -13,6 +13,7 @@ import hashlib
 import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from pathlib import Path
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -96,14 +97,27 @@ class ModelRun:
         return PipelineModel.load(self.workspace.path(f"models/{name}"))
 
 
+def _code_digest() -> str:
+    """Digest of the library's source, so a changed pipeline never reuses an older run."""
+    import claimlens
+
+    root = Path(claimlens.__file__).parent
+    h = hashlib.sha256()
+    for path in sorted(root.rglob("*.py")):
+        h.update(path.relative_to(root).as_posix().encode())
+        h.update(path.read_bytes())
+    return h.hexdigest()
+
+
 def _snapshot(spark: SparkSession, folder: str, settings: dict) -> str:
-    """Digest of the input files (path, size, modification time) and the model settings."""
+    """Digest of the input files (path, size, modification time), the model settings and the code."""
     folder = folder.rstrip("/")
     listing = (spark.read.format("binaryFile")
                .load([f"{folder}/{LANDING_TABLE}.parquet", f"{folder}/{CATALOG_TABLE}.parquet"])
                .select("path", "length", F.col("modificationTime").cast("string").alias("mtime"))
                .orderBy("path").collect())
-    payload = json.dumps({"files": [tuple(r) for r in listing], "settings": settings}, sort_keys=True)
+    payload = json.dumps({"files": [tuple(r) for r in listing], "settings": settings, "code": _code_digest()},
+                         sort_keys=True)
     return hashlib.sha256(payload.encode()).hexdigest()[:20]
 
 
