@@ -111,9 +111,9 @@ def provider_benchmark(py: DataFrame, peer_key: str = "provider_specialty",
     def pick(metric: str, col: str) -> Column:
         return F.max(F.when(F.col("_metric") == metric, F.col(col)))
 
-    wide = per_metric.groupBy("rendering_npi", "source_year").agg(
-        F.max("provider_specialty").alias("provider_specialty"),
-        F.max("provider_state").alias("provider_state"),
+    # Specialty and state are fixed per provider-year, so they group rather than aggregate:
+    # text aggregate buffers would force a sort-based aggregate over every stacked row.
+    wide = per_metric.groupBy("rendering_npi", "source_year", "provider_specialty", "provider_state").agg(
         F.max("payment_per_beneficiary").alias("payment_per_beneficiary"),
         F.max("payment_per_service").alias("payment_per_service"),
         F.max("peer_group_size").alias("peer_group_size"),
