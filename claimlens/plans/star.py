@@ -8,8 +8,6 @@ the totals as a NULL member) and evaluates named measures.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,9 +127,6 @@ RELATIONSHIPS: dict[str, tuple[str, dict[str, str]]] = {
     "dim_place_of_service": ("place_of_service", {"fact_provider_service_year": "place_of_service"}),
 }
 
-Measure = Callable[[], Column]
-
-
 def star_slice(star: dict[str, DataFrame], fact: str, measures: dict[str, Column],
                by: list[str] | None = None, filters: dict[str, list] | None = None) -> DataFrame:
     """Filter and group a fact by dimension attributes, then evaluate measures.
