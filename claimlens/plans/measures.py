@@ -16,6 +16,8 @@ from claimlens.plans.peers import METHODOLOGY_DISCLAIMER
 
 MODEL_PAYMENT = "model1_payment_regressor"
 MODEL_HIGH_COST = "model2_high_cost_classifier"
+SCORECARD = {"mae": "MAE", "rmse": "RMSE", "r2": "R2", "precision": "PRECISION", "recall": "RECALL",
+             "f1": "F1", "roc_auc": "ROC AUC", "pr_auc": "PR AUC"}
 
 
 def _sum(c: str) -> Column:
@@ -46,6 +48,60 @@ def provider_measures() -> dict[str, Column]:
     }
 
 
+def measure_catalogue() -> dict[str, dict[str, Column]]:
+    """Every named aggregate dashboard measure, by the star table it aggregates.
+
+    The two year-over-year measures compare each year with the calendar year
+    before, which a single grouped aggregate cannot express; ``calendar_yoy``
+    evaluates them.
+    """
+    spec_pay, spec_n = _sum("specialty_total_medicare_payment"), _sum("provider_count")
+    state_pay = _sum("state_total_medicare_payment")
+    proc_pay, proc_svc = _sum("total_medicare_payment"), _sum("total_services")
+    is1, is2 = F.col("model") == MODEL_PAYMENT, F.col("model") == MODEL_HIGH_COST
+    return {
+        "fact_provider_year": {
+            **provider_measures(),
+            "High-Cost Provider Rate": safe_divide(
+                provider_measures()["High-Cost Provider Count"], provider_measures()["Benchmarkable Provider Count"]),
+            "Outlier Methodology Disclaimer": F.max(F.lit(METHODOLOGY_DISCLAIMER)),
+        },
+        "fact_specialty_year": {
+            "Specialty Total Payments": spec_pay,
+            "Specialty Provider Count": spec_n,
+            "Specialty Share of National Spend": F.avg("specialty_share_of_national_spend"),
+            "Specialty Payment per Provider": safe_divide(spec_pay, spec_n),
+        },
+        "fact_state_year": {
+            "State Total Payments": state_pay,
+            "State Provider Count": _sum("provider_count"),
+            "State Share of National Spend": F.avg("state_share_of_national_spend"),
+            "State Payment per Provider": safe_divide(state_pay, _sum("provider_count")),
+        },
+        "fact_procedure_year": {
+            "Procedure Total Payments": proc_pay,
+            "Procedure Total Services": proc_svc,
+            "Procedure Provider Count": _sum("provider_count"),
+            "Procedure Payment per Service": safe_divide(proc_pay, proc_svc),
+        },
+        "fact_provider_service_year": {
+            "Service-Line Payments": _sum("est_total_medicare_payment"),
+            "Service-Line Volume": F.sum(F.col("total_services").cast("bigint")),
+            "Distinct Procedures Billed": F.count_distinct("hcpcs_code"),
+        },
+        "fact_procedure_specialty_mix": {
+            "Procedure-Specialty Payments": _sum("total_medicare_payment"),
+        },
+        "fact_model_predictions": {
+            "Model 1 Avg Predicted Payment": F.avg(F.when(is1, F.col("predicted_value"))),
+            "Model 1 Avg Actual Payment": F.avg(F.when(is1, F.col("actual_value"))),
+            "Model 2 Avg Predicted Probability": F.avg(F.when(is2, F.col("predicted_probability"))),
+        },
+        "dim_model_metrics": {f"Model Metric {label}": F.max(F.when(F.col("metric") == label, F.col("value")))
+                              for label in SCORECARD.values()},
+    }
+
+
 def core_totals(fact: DataFrame) -> DataFrame:
     return fact.groupBy("source_year").agg(
         _sum("provider_total_medicare_payment").alias("total_medicare_payments"),
@@ -153,8 +209,6 @@ def prediction_measures(predictions: DataFrame) -> DataFrame:
         F.avg(F.when(is2, F.col("predicted_probability"))).alias("model2_avg_probability"))
 
 
-SCORECARD = {"mae": "MAE", "rmse": "RMSE", "r2": "R2", "precision": "PRECISION", "recall": "RECALL",
-             "f1": "F1", "roc_auc": "ROC AUC", "pr_auc": "PR AUC"}
 
 
 def model_scorecard(metrics: DataFrame) -> DataFrame:

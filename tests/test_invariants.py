@@ -73,3 +73,19 @@ def test_region_rollup_adds_up(star):
     assert totals.keys() == states.keys()
     for y in totals:
         assert totals[y] == pytest.approx(states[y])
+
+
+def test_catalogue_measures_match_the_measure_tables(star):
+    cat = measures.measure_catalogue()
+    tables = star.tables()
+    assert sum(len(m) for m in cat.values()) == 45  # plus the two calendar changes of calendar_yoy
+    spec = S.star_slice(tables, "fact_specialty_year", cat["fact_specialty_year"], by=["provider_specialty"])
+    direct = {r["provider_specialty"]: r for r in measures.specialty_measures(star.layers.specialty_year).collect()}
+    for r in spec.collect():
+        d = direct[r["provider_specialty"]]
+        assert r["Specialty Total Payments"] == pytest.approx(d["specialty_total_payments"])
+        assert r["Specialty Payment per Provider"] == pytest.approx(d["payment_per_provider"])
+    proc = S.star_slice(tables, "fact_procedure_year", cat["fact_procedure_year"],
+                        filters={"dim_year.year": [2023]}).first()
+    assert proc["Procedure Total Payments"] == pytest.approx(
+        _total(star.layers.procedure_year.filter(F.col("source_year") == 2023), "total_medicare_payment"))
