@@ -199,11 +199,10 @@ def star_slice(spark: SparkSession, folder: str, fact: str = "fact_provider_year
                filters: dict[str, list] | None = None) -> DataFrame:
     """Slice a star fact by dimension attributes (default: payments by region and year)."""
     st = _star(spark, folder)
-    tables = st.tables()
     catalogue = MS.measure_catalogue()[fact]
     names = measures or ["Total Medicare Payments", "Provider Count", "Payment per Beneficiary",
                          "High-Cost Provider Count"]
-    return S.star_slice(tables, fact, {n: catalogue[n] for n in names},
+    return S.star_slice(st, fact, {n: catalogue[n] for n in names},
                         by or ["dim_geography.census_region", "dim_year.year"], filters)
 
 

@@ -49,6 +49,22 @@ class StarTables:
         lay = self.layers
         return S.fact_provider_year(lay.provider_year, lay.provider_benchmark)
 
+    def __getitem__(self, name: str) -> DataFrame:
+        """One table by name, built only when asked for."""
+        lay = self.layers
+        facts = {"fact_provider_service_year": "provider_service_year", "fact_specialty_year": "specialty_year",
+                 "fact_state_year": "state_year", "fact_procedure_year": "procedure_year",
+                 "fact_procedure_specialty_mix": "procedure_specialty_mix"}
+        if name in facts:
+            return getattr(lay, facts[name])
+        if name == "fact_model_predictions" and self.predictions is not None:
+            return self.predictions
+        if name == "dim_model_metrics" and self.metrics is not None:
+            return self.metrics
+        if name.startswith(("dim_", "fact_")) and hasattr(type(self), name):
+            return getattr(self, name)
+        raise KeyError(name)
+
     def tables(self) -> dict[str, DataFrame]:
         lay = self.layers
         out = {

@@ -127,10 +127,12 @@ RELATIONSHIPS: dict[str, tuple[str, dict[str, str]]] = {
     "dim_place_of_service": ("place_of_service", {"fact_provider_service_year": "place_of_service"}),
 }
 
-def star_slice(star: dict[str, DataFrame], fact: str, measures: dict[str, Column],
+def star_slice(star, fact: str, measures: dict[str, Column],
                by: list[str] | None = None, filters: dict[str, list] | None = None) -> DataFrame:
     """Filter and group a fact by dimension attributes, then evaluate measures.
 
+    ``star`` maps table names to DataFrames (a dict, or anything indexable by name).
+
     ``by`` and ``filters`` name attributes as ``"dim_name.column"`` or a plain
     fact column.  A filter on a dimension unrelated to the fact leaves the fact
     unfiltered, as a dashboard slicer does.  Grouping by an attribute of an
