@@ -23,19 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from claimlens.llm.tokens import TextEncoder
+from claimlens.llm.tokens import TextEncoder, byte_characters
 
 #: Contractions, letters, numbers and other signs with a space before them, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_characters() -> list[str]:
-    """The visible character that stands for each byte: itself where printable, else the next from U+0100 on."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(0x100, 0x200))
-    return [chr(b if b in printable else next(others)) for b in range(256)]
-
-
 def read_ranks(path: str) -> list[bytes]:
     """Tokens by rank from lines of base64 text and rank."""
     with open(path, "rb") as lines:

@@ -23,8 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from claimlens.llm.byte_bpe import byte_characters
-from claimlens.llm.tokens import KEPT_PARTS
+from claimlens.llm.tokens import Kept, WordIds, byte_characters
 
 #: Ends a vocabulary entry that closes a word.
 WORD_END = "</w>"
@@ -32,6 +31,7 @@ WORD_END = "</w>"
 PLAIN = re.compile("[\t\n\r\x20-\x7e¡-ž]*")
 #: Contractions, runs of letters, single digits, and runs of other visible signs.
 WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
+LETTERS = re.compile("[a-z]+")
 #: Latin-1 signs that Python counts as letters or digits of words, and the tokenizer as other number signs.
 NUMBER_SIGNS = re.compile("[²³¹¼½¾]")
 
@@ -45,47 +45,45 @@ def single_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     return frozenset(w for w, e in zip(words, tokenizer.encode_batch(words, add_special_tokens=False)) if len(e.ids) == 1)
 
 
-class PartCounts(dict):
-    """Token counts of text parts between spaces; forgets all parts when full."""
+class WordCounts(Kept):
+    """Token counts of single words that need merging."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
-        self.single = single_tokens(tokenizer)
-        self.merged: dict[str, int] = {}
+        self.word = WordIds(tokenizer, "")
 
-    def of_whole(self, text: str) -> int:
+    def make(self, text: str) -> int:
+        if LETTERS.fullmatch(text):
+            return len(self.word(text)) // 4
         return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def __missing__(self, part: str) -> int:
-        if len(self) >= KEPT_PARTS:
-            self.clear()
-            self.merged.clear()
-        if PLAIN.fullmatch(part) and not NUMBER_SIGNS.search(part):
-            count = 0
-            for word in WORDS.findall(part.lower()):
-                if word in self.single:
-                    count += 1
-                else:
-                    if word not in self.merged:
-                        self.merged[word] = self.of_whole(word)
-                    count += self.merged[word]
-        else:
-            count = self.of_whole(part)
-        self[part] = count
-        return count
+
+class PartCounts(Kept):
+    """Token counts of text parts between spaces."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.single = single_tokens(tokenizer)
+        self.merged = WordCounts(tokenizer)
+
+    def make(self, part: str) -> int:
+        if not PLAIN.fullmatch(part) or NUMBER_SIGNS.search(part):
+            return self.merged.make(part)
+        return sum(1 if word in self.single else self.merged[word] for word in WORDS.findall(part.lower()))
 
 
 class TokenCounter:
     def __init__(self, path: str):
-        self.counts = PartCounts(Tokenizer.from_file(path))
-        self.specials = [t.content for t in self.counts.tokenizer.get_added_tokens_decoder().values()]
+        tokenizer = Tokenizer.from_file(path)
+        self.counts = PartCounts(tokenizer)
+        self.specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
     def __call__(self, text: str | None) -> int:
         if not text:
             return 0
         if any(s in text for s in self.specials):
-            return self.counts.of_whole(text)
+            return self.counts.merged.make(text)
         return sum(map(self.counts.__getitem__, text.split(" ")))
 
 

@@ -19,28 +19,77 @@ from tokenizers import Tokenizer
 
 #: A single space before a visible character.
 PART = re.compile(r" (?=\S)")
+#: Latin letters, and the signs after them, which every tokenizer here separates.
+WORD_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ž]+)([!-&(-/:-@\[-`{-~]*)")
 KEPT_PARTS = 400_000
 
 
-class PartIds(dict):
-    """Bytes of the 32-bit ids of each text part; forgets all parts when full."""
+class Kept(dict):
+    """Values by text part, made once; a full store becomes the older one, and what is used again moves on."""
 
-    def __init__(self, tokenizer: Tokenizer, before: str):
+    def __init__(self):
         super().__init__()
-        self.tokenizer, self.before = tokenizer, before
+        self.older: dict = {}
+
+    def make(self, part: str):
+        raise NotImplementedError
 
-    def __missing__(self, part: str) -> bytes:
+    def __missing__(self, part: str):
+        value = self.older.get(part)
+        if value is None:
+            value = self.make(part)
         if len(self) >= KEPT_PARTS:
+            self.older = dict(self)
             self.clear()
-        ids = ids_of(self.tokenizer, self.before + part)
-        self[part] = ids
-        return ids
+        self[part] = value
+        return value
+
+
+class PartIds(Kept):
+    """Bytes of the 32-bit ids of text parts that follow ``before``."""
+
+    def __init__(self, tokenizer: Tokenizer, before: str):
+        super().__init__()
+        self.tokenizer, self.before = tokenizer, before
+        self.signs = PartIds(tokenizer, "") if before else self
+        self.word = WordIds(tokenizer, before)
+
+    def make(self, part: str) -> bytes:
+        split = WORD_AND_SIGNS.fullmatch(part)
+        if not split:
+            return ids_of(self.tokenizer, self.before + part)
+        return self[split[1]] + self.signs[split[2]] if split[2] else self.word(part)
+
+
+class WordIds:
+    """Ids of a word of Latin letters: the tokenizer's merges alone, as its other steps are known for such words."""
+
+    def __init__(self, tokenizer: Tokenizer, before: str):
+        self.merge = tokenizer.model.tokenize
+        (start, _), = tokenizer.pre_tokenizer.pre_tokenize_str(before + "a")
+        self.start = start.removesuffix("a")
+        self.lower = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
+        self.table = dict(enumerate(byte_characters()))
+
+    def __call__(self, word: str) -> bytes:
+        if self.lower:
+            word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.table)
+        return np.array([t.id for t in self.merge(self.start + word)], "<u4").tobytes()
 
 
 def ids_of(tokenizer: Tokenizer, text: str) -> bytes:
     return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def byte_characters() -> list[str]:
+    """The visible character that stands for each byte: itself where printable, else the next from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b if b in printable else next(others)) for b in range(256)]
+
+
 class TextEncoder:
     """Ids of texts as little-endian 32-bit bytes."""
 

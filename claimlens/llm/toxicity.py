@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.llm.tokens import Kept
 from claimlens.llm.transducers import Transducer
 from claimlens.sources.storage import Workspace
 
@@ -42,7 +43,6 @@ STRENGTHS = "123456789"
 SYMBOLS = STRENGTHS + "tnrkw."
 MATCH = re.compile(r"[^.]*[1-9k][^.]*")
 SHORTEST, LONGEST = 4, 12
-KEPT_WORDS = 400_000
 
 
 def grammar() -> Transducer:
@@ -64,18 +64,15 @@ def grammar() -> Transducer:
     return whole
 
 
-class ClauseScorer(dict):
+class ClauseScorer(Kept):
     """Scores texts; keeps the symbols of each distinct word."""
 
     def __init__(self, insults: dict[str, int]):
         super().__init__()
         self.insults, self.grammar = insults, grammar()
 
-    def __missing__(self, word: str) -> str:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        self[word] = symbols = "".join(map(self.symbol, WORD.findall(word))) + ("." if CLAUSE_END.search(word) else "")
-        return symbols
+    def make(self, word: str) -> str:
+        return "".join(map(self.symbol, WORD.findall(word))) + ("." if CLAUSE_END.search(word) else "")
 
     def symbol(self, word: str) -> str:
         for name, words in (("t", TARGETS), ("n", NEGATIONS), ("r", REPORTS), ("k", THREATS)):
