@@ -30,7 +30,8 @@ from claimlens.llm.tokens import encoder
 
 TIERS = (2048, 1024, 512, 256)
 STEP_TOKENS = 8 * 2048
-HELD_TOKENS = 2_000_000
+HELD_TOKENS = 1_000_000
+EMITTED_TOKENS = 2_000_000
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "window long, step_id long")
 
@@ -61,7 +62,7 @@ class Packer:
         self.first = part << 33
         self.sequences = 0
         self.windows = dict.fromkeys([*self.tiers, 0], 0)
-        self.held = 0
+        self.held = self.emitted = 0
         self.with_ids = with_ids
         self.rows: list[tuple] = []
 
@@ -143,9 +144,10 @@ class Packer:
             self.rows.append((*row, p.ids) if self.with_ids else row)
             offset += len(p)
         self.sequences += 1
+        self.emitted += offset
 
     def take_rows(self, columns: list[str]) -> pd.DataFrame:
-        rows, self.rows = self.rows, []
+        rows, self.rows, self.emitted = self.rows, [], 0
         return pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 
 
@@ -167,7 +169,7 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, tiers: tuple[int, ...]
         for frame in frames:
             for nameless, doc_id, text in zip(frame["nameless"], frame["doc_id"], frame["text"]):
                 packer.add(None if nameless else doc_id, encode(text) + end)
-                if len(packer.rows) >= 20_000:
+                if packer.emitted >= EMITTED_TOKENS:
                     yield packer.take_rows(columns)
         packer.pack(last=True)
         yield packer.take_rows(columns)

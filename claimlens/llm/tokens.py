@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 PART = re.compile(r" (?=\S)")
 #: Latin letters, and the signs after them, which every tokenizer here separates.
 WORD_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ž]+)([!-&(-/:-@\[-`{-~]*)")
-KEPT_PARTS = 400_000
+KEPT_PARTS = 250_000
 
 
 class Kept(dict):
@@ -45,6 +45,10 @@ class Kept(dict):
         return value
 
 
+class LeadingSpace(ValueError):
+    """A text part starts with white space, which belongs to the part before it."""
+
+
 class PartIds(Kept):
     """Bytes of the 32-bit ids of text parts that follow ``before``."""
 
@@ -53,12 +57,17 @@ class PartIds(Kept):
         self.tokenizer, self.before = tokenizer, before
         self.signs = PartIds(tokenizer, "") if before else self
         self.word = WordIds(tokenizer, before)
+        self.line_end = ids_of(tokenizer, "\n")
 
     def make(self, part: str) -> bytes:
-        split = WORD_AND_SIGNS.fullmatch(part)
-        if not split:
-            return ids_of(self.tokenizer, self.before + part)
-        return self[split[1]] + self.signs[split[2]] if split[2] else self.word(part)
+        if split := WORD_AND_SIGNS.fullmatch(part):
+            return self[split[1]] + self.signs[split[2]] if split[2] else self.word(part)
+        if not part[:1].strip():
+            raise LeadingSpace
+        line, end, rest = part.partition("\n")
+        if end and line[-1:].strip() and rest[:1].strip():
+            return self[line] + self.line_end + self.signs[rest]
+        return ids_of(self.tokenizer, self.before + part)
 
 
 class WordIds:
@@ -104,8 +113,12 @@ class TextEncoder:
             return b""
         if self.special and self.special.search(text):
             return ids_of(self.tokenizer, text)
-        first, *rest = PART.split(text)
-        return ids_of(self.tokenizer, first) + b"".join(map(self.after_space.__getitem__, rest))
+        try:
+            first, *rest = text.split(" ")
+            return ids_of(self.tokenizer, first) + b"".join(map(self.after_space.__getitem__, rest))
+        except LeadingSpace:
+            first, *rest = PART.split(text)
+            return ids_of(self.tokenizer, first) + b"".join(map(self.after_space.__getitem__, rest))
 
 
 @functools.lru_cache(maxsize=2)
