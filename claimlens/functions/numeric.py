@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number with optional sign and exponent, padded by spaces.
-_DECIMAL_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+_DECIMAL_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -15,7 +15,8 @@ def _col(c: Column | str) -> Column:
 
 def _decimal_text(c: Column | str, target: str) -> Column:
     text = _col(c)
-    return F.when(text.rlike(_DECIMAL_TEXT), F.btrim(text, F.lit(" ")).try_cast(target))
+    number = F.when(text.rlike(_DECIMAL_TEXT), F.btrim(text, F.lit(" ")).try_cast(target))
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
 
 
 def parse_count(c: Column | str) -> Column:
@@ -35,8 +36,8 @@ def parse_quantity(c: Column | str) -> Column:
 
 
 def parse_double(c: Column | str) -> Column:
-    """Parse text to double; anything unparsable becomes NULL."""
-    return _col(c).try_cast("double")
+    """Parse decimal text to double; type suffixes, infinite values and other junk become NULL."""
+    return _decimal_text(c, "double")
 
 
 def safe_divide(num: Column | str, den: Column | str) -> Column:

@@ -15,7 +15,8 @@ from claimlens.sources.storage import Workspace
 
 
 def _star(spark: SparkSession, folder: str, with_models: bool = False) -> StarTables:
-    lay = Layers.from_folder(spark, folder, materialize={"provider_year", "provider_benchmark", "procedure_year"})
+    lay = Layers.from_folder(spark, folder, materialize={"provider_year", "provider_benchmark", "procedure_year",
+                                                                  "procedure_totals"})
     if not with_models:
         return StarTables(lay)
     run = model_jobs.model_run(spark, folder)
@@ -55,15 +56,15 @@ def _fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def core_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return MS.core_totals(_fact(spark, folder))
+    return MS.core_totals(_star(spark, folder).layers.provider_year)
 
 
 def core_ratios(spark: SparkSession, folder: str) -> DataFrame:
-    return MS.core_ratios(_fact(spark, folder))
+    return MS.core_ratios(_star(spark, folder).layers.provider_year)
 
 
 def calendar_yoy(spark: SparkSession, folder: str) -> DataFrame:
-    return MS.calendar_yoy(_fact(spark, folder))
+    return MS.calendar_yoy(_star(spark, folder).layers.provider_year)
 
 
 def benchmark_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +76,7 @@ def outlier_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def specialty_measures(spark: SparkSession, folder: str) -> DataFrame:
-    return MS.specialty_measures(_star(spark, folder).layers.specialty_year)
+    return MS.specialty_measures(_star(spark, folder).layers.specialty_totals)
 
 
 def state_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +84,7 @@ def state_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def procedure_measures(spark: SparkSession, folder: str) -> DataFrame:
-    return MS.procedure_measures(_star(spark, folder).layers.procedure_year)
+    return MS.procedure_measures(_star(spark, folder).layers.procedure_totals)
 
 
 def service_line_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +105,7 @@ def model_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_trend(spark: SparkSession, folder: str) -> DataFrame:
     lay = _star(spark, folder).layers
-    return reports.payment_trend(lay.provider_year, lay.specialty_year, lay.state_year, lay.procedure_year)
+    return reports.payment_trend(lay.provider_year, lay.specialty_totals, lay.state_year, lay.procedure_totals)
 
 
 def top_specialties(spark: SparkSession, folder: str, year: int | None = None, k: int = 15) -> DataFrame:
@@ -117,7 +118,7 @@ def top_states(spark: SparkSession, folder: str, year: int | None = None, k: int
 
 def top_procedures(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
     st = _star(spark, folder)
-    return reports.top_procedures(st.layers.procedure_year, st.dim_hcpcs, k)
+    return reports.top_procedures(st.layers.procedure_totals, st.dim_hcpcs, k)
 
 
 def provider_procedure_mix(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
@@ -150,7 +151,7 @@ def state_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 def procedure_detail(spark: SparkSession, folder: str) -> DataFrame:
     st = _star(spark, folder)
-    return reports.procedure_detail(st.layers.procedure_year, st.dim_hcpcs)
+    return reports.procedure_detail(st.layers.procedure_totals, st.dim_hcpcs)
 
 
 def procedure_by_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,7 +183,7 @@ def benchmark_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def specialty_box_stats(spark: SparkSession, folder: str, year: int | None = None, k: int = 10) -> DataFrame:
     lay = _star(spark, folder).layers
-    return quality.specialty_box_stats(lay.provider_year, lay.specialty_year, year, k)
+    return quality.specialty_box_stats(lay.provider_year, lay.specialty_totals, year, k)
 
 
 def method_agreement(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,13 +198,21 @@ def geography_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def star_slice(spark: SparkSession, folder: str, fact: str = "fact_provider_year",
                measures: list[str] | None = None, by: list[str] | None = None,
                filters: dict[str, list] | None = None) -> DataFrame:
-    """Slice a star fact by dimension attributes (default: payments by region and year)."""
-    st = _star(spark, folder)
+    """Slice a star table by dimension attributes.
+
+    The provider fact shows payments by region and year by default; any other
+    table shows all its measures, by year where it has one.
+    """
+    st = _star(spark, folder, with_models=fact in ("fact_model_predictions", "dim_model_metrics"))
     catalogue = MS.measure_catalogue()[fact]
-    names = measures or ["Total Medicare Payments", "Provider Count", "Payment per Beneficiary",
-                         "High-Cost Provider Count"]
-    return S.star_slice(st, fact, {n: catalogue[n] for n in names},
-                        by or ["dim_geography.census_region", "dim_year.year"], filters)
+    if fact == "fact_provider_year":
+        names = measures or ["Total Medicare Payments", "Provider Count", "Payment per Beneficiary",
+                             "High-Cost Provider Count"]
+        by = by or ["dim_geography.census_region", "dim_year.year"]
+    else:
+        names = measures or list(catalogue)
+        by = by or (["dim_year.year"] if fact in S.RELATIONSHIPS["dim_year"][1] else [])
+    return S.star_slice(st, fact, {n: catalogue[n] for n in names}, by, filters)
 
 
 def _published(spark: SparkSession, folder: str, ws: Workspace, lay: Layers | None = None):

@@ -106,17 +106,25 @@ def _medians(df: DataFrame, keys: list[str], metrics: dict[str, str]) -> DataFra
     return q.groupBy(*keys).pivot("_metric", list(metrics)).agg(F.first("_median"))
 
 
-def specialty_year(py: DataFrame) -> DataFrame:
-    """One row per (specialty, year) over provider-years with a specialty."""
+def specialty_totals(py: DataFrame) -> DataFrame:
+    """Per (specialty, year): providers, totals and the share of the year's spend, without medians."""
     keys = ["provider_specialty", "source_year"]
-    base = py.filter(F.col("provider_specialty").isNotNull())
-    totals = base.groupBy(*keys).agg(
-        F.countDistinct("rendering_npi").alias("provider_count"),
+    totals = py.filter(F.col("provider_specialty").isNotNull()).groupBy(*keys).agg(
+        F.count("rendering_npi").alias("provider_count"),  # one row per provider and year
         F.sum("provider_total_beneficiaries").alias("specialty_total_beneficiary_lines"),
         F.sum("provider_total_services").alias("specialty_total_services"),
         F.sum("provider_total_medicare_payment").alias("specialty_total_medicare_payment"),
         F.avg("payment_per_beneficiary").alias("specialty_avg_payment_per_beneficiary"),
     )
+    return totals.withColumn("specialty_share_of_national_spend",
+                             share_of_total("specialty_total_medicare_payment", ["source_year"]))
+
+
+def specialty_year(py: DataFrame) -> DataFrame:
+    """One row per (specialty, year) over provider-years with a specialty."""
+    keys = ["provider_specialty", "source_year"]
+    base = py.filter(F.col("provider_specialty").isNotNull())
+    totals = specialty_totals(py)
     medians = _medians(base, keys, {
         "specialty_median_payment_per_beneficiary": "payment_per_beneficiary",
         "specialty_median_payment_per_service": "payment_per_service",
@@ -128,8 +136,7 @@ def specialty_year(py: DataFrame) -> DataFrame:
         "specialty_median_payment_per_beneficiary", "specialty_median_payment_per_service",
         safe_divide("specialty_total_medicare_payment", "provider_count").alias("payment_per_provider"),
         safe_divide("specialty_total_services", "provider_count").alias("services_per_provider"),
-        share_of_total("specialty_total_medicare_payment", ["source_year"])
-        .alias("specialty_share_of_national_spend"),
+        "specialty_share_of_national_spend",
     )
     return period_change(shaped, ["provider_specialty"], "source_year", {
         "specialty_total_medicare_payment": ("yoy_payment_change", "yoy_payment_pct_change"),
@@ -159,6 +166,17 @@ def state_year(py: DataFrame) -> DataFrame:
     })
 
 
+def procedure_totals(silver: DataFrame) -> DataFrame:
+    """Per (procedure code, year): texts, providers and totals, without the median and its sort."""
+    return silver.groupBy("hcpcs_code", "source_year").agg(
+        F.min("hcpcs_description").alias("hcpcs_description"),
+        F.min("is_drug_code").alias("is_drug_code"),
+        F.countDistinct("rendering_npi").alias("provider_count"),
+        F.sum(F.col("total_services").cast("bigint")).alias("total_services"),
+        F.sum(F.col("total_beneficiaries").cast("bigint")).alias("total_beneficiary_lines"),
+        F.sum("est_total_medicare_payment").alias("total_medicare_payment"))
+
+
 def procedure_year(silver: DataFrame) -> DataFrame:
     """One row per (procedure code, year) over all cleaned lines.
 

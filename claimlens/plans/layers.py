@@ -101,6 +101,14 @@ class Layers:
     def procedure_year(self) -> DataFrame:
         return self._keep("procedure_year", gold.procedure_year(self.silver))
 
+    @cached_property
+    def specialty_totals(self) -> DataFrame:
+        return self._keep("specialty_totals", gold.specialty_totals(self.provider_year))
+
+    @cached_property
+    def procedure_totals(self) -> DataFrame:
+        return self._keep("procedure_totals", gold.procedure_totals(self.silver))
+
     @cached_property
     def procedure_specialty_mix(self) -> DataFrame:
         return self._keep("procedure_specialty_mix", gold.procedure_specialty_mix(self.silver))

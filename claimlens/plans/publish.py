@@ -38,7 +38,7 @@ class StarTables:
 
     @cached_property
     def dim_hcpcs(self) -> DataFrame:
-        return S.dim_hcpcs(self.layers.procedure_year)
+        return S.dim_hcpcs(self.layers.procedure_totals)
 
     @cached_property
     def dim_place_of_service(self) -> DataFrame:
