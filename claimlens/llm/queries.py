@@ -17,12 +17,16 @@ from claimlens.sources.storage import Workspace
 
 TOXIC_SCORE = 0.7
 CONTEXT_TOKENS = 2048
+#: Texts are long, so few of them travel to a Python worker at once.
+ARROW_ROWS = 500
 FILE_END_ID, PACKING_END_ID = 0, 1
 #: Written address rules: host and start of the path, with the verdict.
 ADDRESS_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder; also sets the session's Arrow batches to ``ARROW_ROWS`` rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_ROWS)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 PART = re.compile(r" (?=\S)")
 #: Latin letters, and the signs after them, which every tokenizer here separates.
 WORD_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ž]+)([!-&(-/:-@\[-`{-~]*)")
-KEPT_PARTS = 250_000
+KEPT_PARTS = 150_000
 
 
 class Kept(dict):
