@@ -136,9 +136,7 @@ def id_counts(rows: DataFrame) -> DataFrame:
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(1 << 16, np.int64)
         for frame in frames:
-            for ids in frame["ids"]:
-                part = np.bincount(np.frombuffer(ids, "<u2"))
-                total[:len(part)] += part
+            total += np.bincount(np.frombuffer(b"".join(frame["ids"]), "<u2"), minlength=len(total))
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"id": seen.astype(np.int64), "count": total[seen]})
 
