@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -52,13 +53,16 @@ def tokenizer_of(tokens: list[bytes]) -> Tokenizer:
 
 
 class ByteCoder:
-    """Encodes texts to ids and ids to bytes for one rank file."""
+    """The tokenizer of one rank file, and the way back from its ids to bytes."""
 
     def __init__(self, path: str):
         self.tokens = read_ranks(path)
-        self.encode = TextEncoder(tokenizer_of(self.tokens))
         self.size = np.array([len(t) for t in self.tokens], np.int64)
 
+    @functools.cached_property
+    def tokenizer(self) -> Tokenizer:
+        return tokenizer_of(self.tokens)
+
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
@@ -79,14 +83,16 @@ def encoded(docs: DataFrame, ranks: str, offsets: bool = False) -> DataFrame:
     """``docs`` ``doc_id`` with ``ids``; with ``offsets`` also ``starts`` and ``ends``, each token's characters."""
 
     @F.pandas_udf("ids array<int>, starts array<int>, ends array<int>" if offsets else "ids array<int>")
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         c = coder(ranks)
-        rows = [np.frombuffer(c.encode(t), "<i4") for t in texts]
-        out = {"ids": rows}
-        if offsets:
-            spans = [c.offsets(r) if len(r) else (r, r) for r in rows]
-            out |= {"starts": [a.astype(np.int32) for a, _ in spans], "ends": [b.astype(np.int32) for _, b in spans]}
-        return pd.DataFrame(out)
+        encode_text = TextEncoder(c.tokenizer)  # with its kept words, it goes when the task ends
+        for texts in batches:
+            rows = [np.frombuffer(encode_text(t), "<i4") for t in texts]
+            out = {"ids": rows}
+            if offsets:
+                spans = [c.offsets(r) if len(r) else (r, r) for r in rows]
+                out |= {"starts": [a.astype(np.int32) for a, _ in spans], "ends": [b.astype(np.int32) for _, b in spans]}
+            yield pd.DataFrame(out)
 
     return docs.select("doc_id", encode("text").alias("e")).select("doc_id", "e.*")
 

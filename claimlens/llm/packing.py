@@ -25,8 +25,9 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from claimlens.llm.tokens import encoder
+from claimlens.llm.tokens import TextEncoder
 
 TIERS = (2048, 1024, 512, 256)
 STEP_TOKENS = 8 * 2048
@@ -164,7 +165,7 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, tiers: tuple[int, ...]
     end = end_id.to_bytes(4, "little")
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer)
+        encode = TextEncoder(Tokenizer.from_file(tokenizer))  # with its kept words, it goes when the task ends
         packer = Packer(tiers, TaskContext.get().partitionId(), with_ids)
         for frame in frames:
             for nameless, doc_id, text in zip(frame["nameless"], frame["doc_id"], frame["text"]):

@@ -50,23 +50,24 @@ class LeadingSpace(ValueError):
 
 
 class PartIds(Kept):
-    """Bytes of the 32-bit ids of text parts that follow ``before``."""
+    """Bytes of the 32-bit ids of text parts that follow ``before``; ``signs`` has those that follow nothing."""
 
     def __init__(self, tokenizer: Tokenizer, before: str):
         super().__init__()
         self.tokenizer, self.before = tokenizer, before
-        self.signs = PartIds(tokenizer, "") if before else self
+        self.signs = PartIds(tokenizer, "") if before else None
         self.word = WordIds(tokenizer, before)
         self.line_end = ids_of(tokenizer, "\n")
 
     def make(self, part: str) -> bytes:
+        alone = self if self.signs is None else self.signs
         if split := WORD_AND_SIGNS.fullmatch(part):
-            return self[split[1]] + self.signs[split[2]] if split[2] else self.word(part)
+            return self[split[1]] + alone[split[2]] if split[2] else self.word(part)
         if not part[:1].strip():
             raise LeadingSpace
         line, end, rest = part.partition("\n")
         if end and line[-1:].strip() and rest[:1].strip():
-            return self[line] + self.line_end + self.signs[rest]
+            return self[line] + self.line_end + alone[rest]
         return ids_of(self.tokenizer, self.before + part)
 
 
