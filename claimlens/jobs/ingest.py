@@ -71,9 +71,12 @@ def file_checksums(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_release_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream landing lines into the raw layer until all arrived input is processed."""
+    """Stream landing lines into the raw layer until all arrived input is processed.
+
+    Layer and progress stay with the landing folder, so the next run adds only files that arrived since.
+    """
     landing, catalog = _paths(folder)
-    ws = Workspace.fresh(spark, "stream")
+    ws = Workspace.lasting(spark, "stream", folder)
     return incremental_load(spark, landing, read_catalog(spark, catalog), ws.path("bronze"),
                             ws.path("_progress"), ws.path("skipped_lines"))
 
@@ -95,5 +98,10 @@ def missingness(spark: SparkSession, folder: str) -> DataFrame:
     return quality.missingness(_layers(spark, folder).silver)
 
 
+def unparsed_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered numbers that the cleaned layer could not read."""
+    return quality.unparsed_values(_layers(spark, folder).bronze)
+
+
 def suppression_rate(spark: SparkSession, folder: str) -> DataFrame:
     return quality.suppression_rate(_layers(spark, folder).silver)

@@ -135,6 +135,11 @@ def peer_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return reports.peer_comparison(_fact(spark, folder))
 
 
+def provider_trajectory(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment, peer rank and run of high-cost years of every provider, year by year."""
+    return reports.provider_trajectory(_fact(spark, folder))
+
+
 def outlier_explorer(spark: SparkSession, folder: str) -> DataFrame:
     st = _star(spark, folder)
     return reports.outlier_explorer(st.layers.provider_outlier, st.dim_provider)

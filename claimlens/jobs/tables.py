@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.plans import peers
 from claimlens.plans.layers import Layers
 
 ALL_TABLES = ("silver_service_lines", "provider_year", "provider_service_year", "specialty_year", "state_year",
@@ -56,6 +57,11 @@ def provider_outlier(spark: SparkSession, folder: str) -> DataFrame:
                   ).provider_outlier
 
 
+def peer_cell_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every specialty and year peer cell, to show the cells left without statistics."""
+    return peers.peer_cell_sizes(layers(spark, folder, materialize=set()).provider_year)
+
+
 def peer_gate_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark with practice state, not specialty, as the peer key."""
     return layers(spark, folder, peer_key="provider_state").provider_benchmark

@@ -75,6 +75,12 @@ def _robust_z(x: Column, median: Column, mad: Column, ok: Column) -> Column:
     return F.when(ok & (mad > 0), F.lit(ROBUST_Z_SCALE) * (x - median) / mad)
 
 
+def peer_cell_sizes(py: DataFrame, peer_key: str = "provider_specialty", min_peers: int = MIN_PEERS) -> DataFrame:
+    """Per (peer_key, year) cell: its provider-years and whether they are enough for peer statistics."""
+    cells = peer_rows(py, peer_key).groupBy(peer_key, "source_year").agg(F.count(F.lit(1)).alias("peer_group_size"))
+    return cells.withColumn("benchmark_reliable", F.col("peer_group_size") >= min_peers)
+
+
 def provider_benchmark(py: DataFrame, peer_key: str = "provider_specialty",
                        min_peers: int = MIN_PEERS) -> DataFrame:
     """Benchmark every peer-eligible provider-year against its (peer_key, year) cell."""

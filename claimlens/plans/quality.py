@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.functions import safe_divide
+from claimlens.functions import parse_count, parse_double, safe_divide
 from claimlens.operators.histogram import equal_width_histogram
 from claimlens.operators.joins import join_on_keys
 from claimlens.operators.positions import exact_quantiles
@@ -43,6 +43,24 @@ def suppression_rate(silver: DataFrame) -> DataFrame:
     return t.select("source_year", "flagged_lines", "total_lines", pct.cast("double").alias("pct_flagged"))
 
 
+#: Delivered columns that become numbers, with the parser of the cleaned layer.
+PARSED_COLUMNS = {
+    "Tot_Benes": parse_count, "Tot_Srvcs": parse_count, "Tot_Bene_Day_Srvcs": parse_count,
+    "Rndrng_Prvdr_RUCA": parse_double, "Avg_Sbmtd_Chrg": parse_double, "Avg_Mdcr_Alowd_Amt": parse_double,
+    "Avg_Mdcr_Pymt_Amt": parse_double, "Avg_Mdcr_Stdzd_Amt": parse_double,
+}
+
+
+def unparsed_values(bronze: DataFrame) -> DataFrame:
+    """Per year, column and delivered text: lines whose text is there but gave no number."""
+    unread = [F.when(F.col(c).isNotNull() & parse(c).isNull(),
+                     F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")))
+              for c, parse in PARSED_COLUMNS.items()]
+    found = bronze.select("source_year", F.explode(F.array_compact(F.array(*unread))).alias("v"))
+    return (found.select("source_year", "v.*").groupBy("source_year", "column_name", "raw_value")
+            .agg(F.count(F.lit(1)).alias("line_count")))
+
+
 GRAIN = ["rendering_npi", "hcpcs_code", "place_of_service", "source_year"]
 
 

@@ -424,6 +424,22 @@ PROCEDURE_BY_STATE_SQL = _q("""SELECT l.hcpcs_code, d.provider_state, r.state_na
   sum(l.est_total_medicare_payment) AS total_payment FROM latest_lines l
   LEFT JOIN dim_provider d USING (rendering_npi) LEFT JOIN state_regions r ON d.provider_state = r.state_code
   GROUP BY 1, 2, 3""")
+PROVIDER_TRAJECTORY_SQL = _q("""SELECT f.rendering_npi, f.source_year, f.provider_total_medicare_payment,
+  f.percentile_rank_payment_per_beneficiary, f.is_high_cost_outlier,
+  (SELECT count(*) FROM fact_provider_year a WHERE a.rendering_npi = f.rendering_npi) AS observed_years,
+  (SELECT count(*) FROM fact_provider_year a WHERE a.rendering_npi = f.rendering_npi AND a.is_high_cost_outlier) AS high_cost_years,
+  (SELECT count(*) FROM fact_provider_year a WHERE a.rendering_npi = f.rendering_npi AND a.source_year <= f.source_year
+     AND a.source_year > coalesce((SELECT max(b.source_year) FROM fact_provider_year b WHERE b.rendering_npi = f.rendering_npi
+       AND b.source_year <= f.source_year AND b.is_high_cost_outlier IS NOT TRUE), 0)) AS high_cost_run
+  FROM fact_provider_year f""")
+PEER_CELL_SIZES_SQL = _q("""SELECT provider_specialty, source_year, count(*) AS peer_group_size,
+  count(*) >= 30 AS benchmark_reliable FROM provider_benchmark GROUP BY 1, 2""")
+UNPARSED_VALUES_SQL = _q("SELECT source_year, column_name, raw_value, count(*) AS line_count FROM (" + " UNION ALL ".join(
+    f"SELECT source_year, '{c}' AS column_name, {c} AS raw_value, {parse(c)} AS number FROM bronze"
+    for parse, columns in ((_count, ("Tot_Benes", "Tot_Srvcs", "Tot_Bene_Day_Srvcs")),
+                           (_quantity, ("Rndrng_Prvdr_RUCA", "Avg_Sbmtd_Chrg", "Avg_Mdcr_Alowd_Amt", "Avg_Mdcr_Pymt_Amt",
+                                        "Avg_Mdcr_Stdzd_Amt")))
+    for c in columns) + ") WHERE raw_value IS NOT NULL AND number IS NULL GROUP BY 1, 2, 3")
 DIM_YEAR_SQL = _q("SELECT DISTINCT source_year AS year, CAST(source_year AS VARCHAR) AS year_label FROM provider_year")
 DIM_SPECIALTY_SQL = _q("""SELECT DISTINCT provider_specialty AS specialty FROM provider_year
   WHERE provider_specialty IS NOT NULL""")

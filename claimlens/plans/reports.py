@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions import safe_divide
@@ -91,6 +91,22 @@ def peer_comparison(fact: DataFrame) -> DataFrame:
     )
 
 
+def provider_trajectory(fact: DataFrame) -> DataFrame:
+    """Each provider's payment and peer rank by year, with the length of the current run of high-cost years.
+
+    Runs count observed years only; a provider has one row per year, so windows stay small.
+    """
+    years = Window.partitionBy("rendering_npi")
+    so_far = years.orderBy("source_year").rowsBetween(Window.unboundedPreceding, 0)
+    high = F.coalesce("is_high_cost_outlier", F.lit(False))
+    counted = fact.select(
+        "rendering_npi", "source_year", "provider_total_medicare_payment", "percentile_rank_payment_per_beneficiary",
+        "is_high_cost_outlier", F.count(F.lit(1)).over(years).alias("observed_years"),
+        F.count_if(high).over(years).alias("high_cost_years"), F.count_if(high).over(so_far).alias("_high_so_far"))
+    before_run = F.max(F.when(~high, F.col("_high_so_far"))).over(so_far)
+    return counted.withColumn("high_cost_run", F.col("_high_so_far") - F.coalesce(before_run, F.lit(0))).drop("_high_so_far")
+
+
 def outlier_explorer(outlier: DataFrame, dim_provider: DataFrame) -> DataFrame:
     names = dim_provider.select("rendering_npi", "provider_name")
     j = outlier.join(names, "rendering_npi", "left")

@@ -8,6 +8,7 @@ machine-local folder would not survive an executor loss.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -48,6 +49,12 @@ class Workspace:
         """A new, empty run folder under the checkpoint root."""
         return cls(spark, f"{checkpoint_root(spark)}/claimlens/{label}-{uuid.uuid4().hex[:12]}")
 
+    @classmethod
+    def lasting(cls, spark: SparkSession, label: str, source: str) -> "Workspace":
+        """The folder that every run of one job over the same ``source`` shares."""
+        key = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:12]
+        return cls(spark, f"{checkpoint_root(spark)}/claimlens/{label}-{key}")
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

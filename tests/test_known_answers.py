@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimlens.operators.curves import average_precision, confusion_counts, roc_auc, roc_points
 from claimlens.operators.positions import ordered_positions, percent_rank
-from claimlens.plans import measures, modeling
+from claimlens.plans import measures, modeling, reports
 from claimlens.plans import star as S
 from claimlens.plans.layers import Layers
 from claimlens.plans.publish import StarTables
@@ -139,3 +139,15 @@ def test_single_year_split_raises(spark):
     lay = layers(spark, cell(range(1, 5)))
     with pytest.raises(ValueError):
         modeling.temporal_split(modeling.payment_features(lay.provider_year, lay.provider_benchmark))
+
+
+def test_trajectory_counts_runs_of_high_cost_years(spark):
+    flags = {2018: True, 2019: True, 2021: True, 2022: False, 2023: True}
+    fact = spark.createDataFrame(
+        [("1", y, 1.0, 0.5, f) for y, f in flags.items()] + [("2", 2020, 1.0, None, None)],
+        "rendering_npi string, source_year int, provider_total_medicare_payment double, "
+        "percentile_rank_payment_per_beneficiary double, is_high_cost_outlier boolean")
+    got = {(r["rendering_npi"], r["source_year"]): (r["observed_years"], r["high_cost_years"], r["high_cost_run"])
+           for r in reports.provider_trajectory(fact).collect()}
+    assert got == {("1", 2018): (5, 4, 1), ("1", 2019): (5, 4, 2), ("1", 2021): (5, 4, 3), ("1", 2022): (5, 4, 0),
+                   ("1", 2023): (5, 4, 1), ("2", 2020): (1, 0, 0)}

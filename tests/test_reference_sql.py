@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from claimlens.plans import measures, quality, reports
+from claimlens.plans import measures, peers, quality, reports
 from claimlens.plans import reference_sql as R
 from claimlens.plans import star as S
 from claimlens.plans import modeling as M
@@ -72,6 +72,9 @@ CASES = {
                          R.PROCEDURE_DETAIL_SQL),
     "procedure_by_state": (lambda L, st: reports.procedure_by_state(L.provider_service_year, st.dim_provider,
                                                                     L.regions), R.PROCEDURE_BY_STATE_SQL),
+    "provider_trajectory": (lambda L, st: reports.provider_trajectory(st.fact_provider_year), R.PROVIDER_TRAJECTORY_SQL),
+    "peer_cell_sizes": (lambda L, st: peers.peer_cell_sizes(L.provider_year), R.PEER_CELL_SIZES_SQL),
+    "unparsed_values": (lambda L, st: quality.unparsed_values(L.bronze), R.UNPARSED_VALUES_SQL),
     "dim_year": (lambda L, st: st.dim_year, R.DIM_YEAR_SQL),
     "dim_specialty": (lambda L, st: st.dim_specialty, R.DIM_SPECIALTY_SQL),
     "dim_geography": (lambda L, st: st.dim_geography, R.DIM_GEOGRAPHY_SQL),

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from claimlens.jobs.ingest import incremental_release_load
 from claimlens.sources import bronze
 from claimlens.sources.landing import read_landing_csv
 from claimlens.sources.manifest import file_manifest
@@ -111,6 +112,20 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
     assert [(r["source_file"], r["n"]) for r in skip] == [("superseded.csv", 1)]
 
 
+def test_release_load_resumes_in_its_folder(spark, tmp_path):
+    lines, cat = _raw(spark)
+    land = f"{tmp_path}/provider_service_raw.parquet"
+    cat.write.parquet(f"{tmp_path}/release_catalog.parquet")
+    lines.filter(F.col("source_file") == file_for(2022)).write.parquet(land)
+    first = incremental_release_load(spark, str(tmp_path))
+    assert first.count() == 5
+    lines.filter(F.col("source_file") == file_for(2023)).write.mode("append").parquet(land)
+    final = incremental_release_load(spark, str(tmp_path))
+    expected = bronze.catalogued_lines(lines, cat).drop("ingested_at")
+    assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
+    assert sorted(first.inputFiles()) == sorted(set(first.inputFiles()) & set(final.inputFiles()))
+
+
 def test_checksums_match_hashlib(spark):
     import hashlib
 
