@@ -18,13 +18,12 @@ from pathlib import Path
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from claimlens.operators import curves
 from claimlens.plans import modeling as M
 from claimlens.plans.layers import CATALOG_TABLE, LANDING_TABLE, Layers
 from claimlens.plans.reports import year_or_latest
-from claimlens.sources.storage import Workspace, checkpoint_root
+from claimlens.sources.storage import Workspace, checkpoint_root, finished_at, slots_by_age
 
 
 def _features(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, Layers]:
@@ -110,13 +109,15 @@ def _code_digest() -> str:
 
 
 def _snapshot(spark: SparkSession, folder: str, settings: dict) -> str:
-    """Digest of the input files (path, size, modification time), the model settings and the code."""
+    """Digest of the input files (path, size, modification time), the model settings and the code.
+
+    Spark folds the file list into one number, so it may have any length.
+    """
     folder = folder.rstrip("/")
     listing = (spark.read.format("binaryFile")
                .load([f"{folder}/{LANDING_TABLE}.parquet", f"{folder}/{CATALOG_TABLE}.parquet"])
-               .select("path", "length", F.col("modificationTime").cast("string").alias("mtime"))
-               .orderBy("path").collect())
-    payload = json.dumps({"files": [tuple(r) for r in listing], "settings": settings, "code": _code_digest()},
+               .agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+    payload = json.dumps({"files": tuple(listing), "settings": settings, "code": _code_digest()},
                          sort_keys=True)
     return hashlib.sha256(payload.encode()).hexdigest()[:20]
 
@@ -168,31 +169,33 @@ def train_and_score(spark: SparkSession, lay: Layers, ws: Workspace,
     return ModelRun(ws)
 
 
-def _run_workspace(spark: SparkSession, folder: str, payment_params: M.Boosting,
-                   high_cost_params: M.Boosting) -> Workspace:
+def _run_folders(spark: SparkSession, folder: str, payment_params: M.Boosting,
+                 high_cost_params: M.Boosting) -> tuple[str, str]:
+    """The run folders of this input snapshot and these settings: the one to replace, the current one."""
     settings = {"payment": asdict(payment_params), "high_cost": asdict(high_cost_params)}
-    return Workspace(spark, f"{checkpoint_root(spark)}/claimlens/models/{_snapshot(spark, folder, settings)}")
+    root = f"{checkpoint_root(spark)}/claimlens/models/{_snapshot(spark, folder, settings)}"
+    return slots_by_age(spark, root, "_complete")
 
 
 def find_model_run(spark: SparkSession, folder: str, payment_params: M.Boosting = M.PAYMENT_BOOSTING,
                    high_cost_params: M.Boosting = M.HIGH_COST_BOOSTING) -> ModelRun | None:
-    """The completed run for this input snapshot and these settings, if one exists."""
-    ws = _run_workspace(spark, folder, payment_params, high_cost_params)
-    try:
-        ws.read("_complete")
-    except AnalysisException:
-        return None
-    return ModelRun(ws)
+    """The latest completed run for this input snapshot and these settings, if one exists."""
+    _, current = _run_folders(spark, folder, payment_params, high_cost_params)
+    return ModelRun(Workspace(spark, current)) if finished_at(spark, f"{current}/_complete") >= 0 else None
+
+
+def new_model_run(spark: SparkSession, folder: str, lay: Layers, payment_params: M.Boosting = M.PAYMENT_BOOSTING,
+                  high_cost_params: M.Boosting = M.HIGH_COST_BOOSTING) -> ModelRun:
+    """Train both models anew; later jobs over the same input use this run."""
+    older, _ = _run_folders(spark, folder, payment_params, high_cost_params)
+    return train_and_score(spark, lay, Workspace(spark, older), payment_params, high_cost_params)
 
 
 def model_run(spark: SparkSession, folder: str, payment_params: M.Boosting = M.PAYMENT_BOOSTING,
               high_cost_params: M.Boosting = M.HIGH_COST_BOOSTING) -> ModelRun:
     """The saved run for this input snapshot and these settings, training it when absent."""
-    found = find_model_run(spark, folder, payment_params, high_cost_params)
-    if found is not None:
-        return found
-    ws = _run_workspace(spark, folder, payment_params, high_cost_params)
-    return train_and_score(spark, Layers.from_folder(spark, folder), ws, payment_params, high_cost_params)
+    return (find_model_run(spark, folder, payment_params, high_cost_params)
+            or new_model_run(spark, folder, Layers.from_folder(spark, folder), payment_params, high_cost_params))
 
 
 def train_and_score_models(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from claimlens.plans import quality, reports
 from claimlens.plans import star as S
 from claimlens.plans.layers import Layers
 from claimlens.plans.publish import StarTables, export_star, read_star, reconcile, require_passed
-from claimlens.sources.storage import Workspace
+from claimlens.sources.storage import LastingTables
 
 
 def _star(spark: SparkSession, folder: str, with_models: bool = False) -> StarTables:
@@ -220,27 +220,27 @@ def star_slice(spark: SparkSession, folder: str, fact: str = "fact_provider_year
     return S.star_slice(st, fact, {n: catalogue[n] for n in names}, by, filters)
 
 
-def _published(spark: SparkSession, folder: str, ws: Workspace, lay: Layers | None = None):
-    lay = lay or Layers.from_folder(spark, folder, workspace=ws,
+def _published(spark: SparkSession, folder: str, ws: LastingTables):
+    lay = Layers.from_folder(spark, folder, workspace=ws,
                                     materialize={"silver_service_lines", "provider_year", "provider_benchmark",
                                                  "provider_outlier"})
     run = model_jobs.find_model_run(spark, folder)
     st = StarTables(lay, run.table("model_predictions") if run else None,
                     run.table("model_metrics") if run else None)
     export_star(st, ws)
-    published = read_star(spark, ws.root, list(st.tables()))
+    published = read_star(ws, list(st.tables()))
     return lay, published, ws.read("star_export_report")
 
 
 def star_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write every dimension and fact (model tables only if a model run exists); report row counts."""
-    ws = Workspace.fresh(spark, "star")
+    ws = LastingTables.lasting(spark, "published", folder)
     return _published(spark, folder, ws)[2]
 
 
 def reconcile_export(spark: SparkSession, folder: str) -> DataFrame:
     """Publish, compare published tables with their sources, write the report, fail on any mismatch."""
-    ws = Workspace.fresh(spark, "star")
+    ws = LastingTables.lasting(spark, "published", folder)
     lay, published, _ = _published(spark, folder, ws)
     report = ws.write(reconcile(lay, published), "reconciliation_report")
     return require_passed(report)
@@ -250,14 +250,13 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Raw load, layer rebuild, model run, star publish and reconciliation, each replacing its outputs."""
     from claimlens.jobs.ingest import bronze_load
 
-    ws = Workspace.fresh(spark, "refresh")
+    ws = LastingTables.lasting(spark, "tables", folder)
     source = Layers.from_folder(spark, folder)
     lay = Layers(spark, source.landing, source.catalog, source.regions, workspace=ws,
                  raw=bronze_load(spark, folder), materialize=set(ALL_TABLES))
-    run = model_jobs.train_and_score(spark, lay, Workspace(spark, ws.path("models")))
+    run = model_jobs.new_model_run(spark, folder, lay)
     st = StarTables(lay, run.table("model_predictions"), run.table("model_metrics"))
     export_star(st, ws)
-    published = read_star(spark, ws.root, list(st.tables()))
+    published = read_star(ws, list(st.tables()))
     report = ws.write(reconcile(lay, published), "reconciliation_report")
     return require_passed(report)
-

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlens.plans import peers
 from claimlens.plans.layers import Layers
+from claimlens.sources.storage import LastingTables
 
 ALL_TABLES = ("silver_service_lines", "provider_year", "provider_service_year", "specialty_year", "state_year",
               "procedure_year", "procedure_specialty_mix", "provider_benchmark", "provider_outlier")
@@ -78,18 +79,12 @@ def table_summary(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def build_all(lay: Layers) -> dict[str, DataFrame]:
+    """The cleaned layer and the eight aggregated tables by name, each written where the layer set says so."""
+    return {name: lay.silver if name == "silver_service_lines" else getattr(lay, name) for name in ALL_TABLES}
+
+
 def build_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the cleaned layer and the eight aggregated tables; report rows and years per table."""
-    lay = layers(spark, folder, materialize=set(ALL_TABLES))
-    built = {
-        "silver_service_lines": lay.silver,
-        "provider_year": lay.provider_year,
-        "provider_service_year": lay.provider_service_year,
-        "specialty_year": lay.specialty_year,
-        "state_year": lay.state_year,
-        "procedure_year": lay.procedure_year,
-        "procedure_specialty_mix": lay.procedure_specialty_mix,
-        "provider_benchmark": lay.provider_benchmark,
-        "provider_outlier": lay.provider_outlier,
-    }
-    return table_summary(built)
+    lay = layers(spark, folder, materialize=set(ALL_TABLES), workspace=LastingTables.lasting(spark, "tables", folder))
+    return table_summary(build_all(lay))

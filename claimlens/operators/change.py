@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from claimlens.functions import safe_divide
 
 
-def previous_observed(keys: list[str], order: str, value: str) -> Column:
-    """The value of the group's previous row in ``order`` (gaps are skipped)."""
-    return F.lag(F.col(value)).over(Window.partitionBy(*keys).orderBy(order))
-
-
 def period_change(df: DataFrame, keys: list[str], order: str,
                   changes: dict[str, tuple[str, str]]) -> DataFrame:
     """Add change against the group's previous observed period.

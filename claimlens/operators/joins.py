@@ -1,31 +1,20 @@
-"""Join helpers that broadcast a side only after checking its size."""
+"""Join helpers that leave the choice between broadcast and shuffle to Spark."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows above which a lookup side is joined by shuffle instead of broadcast.
-DEFAULT_BROADCAST_ROWS = 500_000
+from claimlens.sources.storage import Workspace
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+def sized(df: DataFrame) -> DataFrame:
+    """Write a derived lookup table and read it back, so that Spark knows its size.
 
-    Counting stops at ``max_rows + 1`` so the check stays cheap on large inputs;
-    beyond the bound the side is left to a shuffle join chosen by Spark.
+    Spark then broadcasts it below ``spark.sql.autoBroadcastJoinThreshold`` bytes and
+    shuffles it above.  A table read from files has a known size already.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    """Join condition on ``keys`` where NULL matches NULL."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+    return Workspace.fresh(df.sparkSession, "lookup").write(df, "table")
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

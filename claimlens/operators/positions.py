@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimlens.operators.joins import broadcast_if_small, join_on_keys
+from claimlens.operators.joins import join_on_keys, sized
 
 POS = "_pos"          # 0-based position of the row in its group (ties in any order)
 FIRST_POS = "_first_pos"  # position of the first row holding the same value
@@ -40,7 +40,6 @@ _TIE = "_tie_id"
 _PID = "_part"
 _ID_SHIFT = 33  # monotonically increasing id layout: partition index in the upper bits
 _SALT = "_tie_break"
-_SALT_SEED = 17
 
 
 def _numbering(compare: list[str], float_cols: set[str]):
@@ -98,9 +97,10 @@ def ordered_positions(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     with a smaller value), ``_group_rows`` and ``_group_values`` (rows and
     non-null values in the group).
 
-    A random tie-break in the sort key spreads rows with equal values over
-    several partitions, so even one value repeated on a third of all rows is
-    sorted and numbered by many tasks.  Runs of equal values that cross a
+    A hash of the whole row breaks ties in the sort key.  It spreads rows with
+    equal values over several partitions, so even one value repeated on a third
+    of all rows is sorted and numbered by many tasks, and a task that runs again
+    sorts its rows the same way.  Runs of equal values that cross a
     partition boundary are then joined up through a table of one row per
     partition.
     """
@@ -111,7 +111,7 @@ def ordered_positions(df: DataFrame, keys: list[str], value: str) -> DataFrame:
                   if f.name in compare and isinstance(f.dataType, (T.DoubleType, T.FloatType))}
     out_schema = T.StructType(df.schema.fields + [
         T.StructField(_ID, T.LongType(), False), T.StructField(_TIE, T.LongType(), False)])
-    numbered = (df.withColumn(_SALT, F.rand(_SALT_SEED)).orderBy(*order).drop(_SALT)
+    numbered = (df.withColumn(_SALT, F.xxhash64(*df.columns)).orderBy(*order).drop(_SALT)
                 .mapInArrow(_numbering(compare, float_cols), out_schema)
                 .checkpoint(eager=True)
                 .withColumn(_PID, F.shiftright(F.col(_ID), _ID_SHIFT)))
@@ -134,7 +134,7 @@ def ordered_positions(df: DataFrame, keys: list[str], value: str) -> DataFrame:
         F.sum("_values").over(group).alias(GROUP_VALUES),
     )
     # One summary row per (sorted partition, group): bounded by partitions + groups.
-    summary = broadcast_if_small(summary.cache())
+    summary = sized(summary)
     fixes = _cross_partition_runs(summary, keys)
     joined = join_on_keys(numbered, summary.select(_PID, *keys, "_start", "_offset", GROUP_ROWS, GROUP_VALUES),
                           [_PID, *keys])
@@ -191,21 +191,26 @@ def percent_rank() -> Column:
                   F.col(FIRST_POS).cast("double") / (F.col(GROUP_ROWS) - 1)).otherwise(F.lit(0.0))
 
 
-def group_quantiles(positioned: DataFrame, keys: list[str], value: str,
-                    probs: dict[str, float]) -> DataFrame:
+def group_quantiles(positioned: DataFrame, keys: list[str], value: str, probs: dict[str, float],
+                    rows: Column | None = None) -> DataFrame:
     """Per group: ``_group_rows``, ``_group_values`` and one column per named quantile.
 
     A quantile p interpolates linearly at position p * (values - 1) of the
     sorted non-null values; NULL when the group has no values.  The two
     neighbouring values are picked by a filtered aggregate, which Spark
-    pre-aggregates per task, so no group is gathered in one place.
+    pre-aggregates per task, so no group is gathered in one place.  ``rows``
+    tells how many equal rows one input row stands for (default one).
     """
     m = F.col(GROUP_VALUES)
+    rows = F.lit(1) if rows is None else rows
+
+    def at(pos: Column) -> Column:
+        return F.max(F.when((F.col(POS) <= pos) & (pos < F.col(POS) + rows), F.col(value)))
+
     aggs = [F.max(GROUP_ROWS).alias(GROUP_ROWS), F.max(GROUP_VALUES).alias(GROUP_VALUES)]
     for name, p in probs.items():
         lo = F.floor((m - 1) * F.lit(p))
-        aggs.append(F.max(F.when(F.col(POS) == lo, F.col(value))).alias(f"_lo_{name}"))
-        aggs.append(F.max(F.when(F.col(POS) == lo + 1, F.col(value))).alias(f"_hi_{name}"))
+        aggs += [at(lo).alias(f"_lo_{name}"), at(lo + 1).alias(f"_hi_{name}")]
     g = positioned.groupBy(*keys).agg(*aggs)
     cols = [*keys, GROUP_ROWS, GROUP_VALUES]
     out = []
@@ -221,17 +226,27 @@ def group_quantiles(positioned: DataFrame, keys: list[str], value: str,
 def group_mad(positioned: DataFrame, keys: list[str], value: str, medians: DataFrame,
               median_col: str) -> DataFrame:
     """Per group: the unscaled median absolute deviation, median(|x - median(x)|)."""
-    med = broadcast_if_small(medians.select(*keys, F.col(median_col).alias("_median")).cache())
+    med = medians.select(*keys, F.col(median_col).alias("_median"))
     dev = join_on_keys(positioned.select(*keys, value), med, keys).select(
         *keys, F.abs(F.col(value) - F.col("_median")).alias("_abs_dev"))
-    pos = ordered_positions(dev, keys, "_abs_dev")
-    return group_quantiles(pos, keys, "_abs_dev", {"_mad": 0.5}).select(*keys, F.col("_mad"))
+    return exact_quantiles(dev, keys, "_abs_dev", {"_mad": 0.5}).select(*keys, "_mad")
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
-    """Exact interpolated quantiles of ``value`` per ``keys`` group (NULLs ignored)."""
-    pos = ordered_positions(df.select(*keys, value), keys, value)
-    return group_quantiles(pos, keys, value, probs)
+    """Exact interpolated quantiles of ``value`` per ``keys`` group (NULLs ignored; one key at least).
+
+    Rows are first counted per distinct value, so only those counts are sorted
+    and a value that repeats on many rows weighs nothing.
+    """
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc_nulls_last()]
+    running = running_totals(counts, order, ["_n"]).withColumn("_before", F.col("cum__n") - F.col("_n"))
+    groups = sized(running.groupBy(*keys).agg(
+        F.min("_before").alias("_start"),
+        F.sum("_n").alias(GROUP_ROWS),
+        F.sum(F.when(F.col(value).isNotNull(), F.col("_n")).otherwise(0)).alias(GROUP_VALUES)))
+    placed = join_on_keys(running, groups, keys).withColumn(POS, F.col("_before") - F.col("_start"))
+    return group_quantiles(placed, keys, value, probs, F.col("_n"))
 
 
 def _local_running(sum_cols: list[str]):

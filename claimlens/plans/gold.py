@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from claimlens.functions import safe_divide
 from claimlens.operators.change import period_change, share_of_total
-from claimlens.operators.joins import broadcast_if_small, join_on_keys
-from claimlens.operators.positions import GROUP_VALUES, POS, exact_quantiles, ordered_positions
-from claimlens.plans.silver import latest_year_lines
+from claimlens.operators.joins import join_on_keys
+from claimlens.operators.positions import exact_quantiles
 
 PROVIDER_YEAR_COLUMNS: tuple[str, ...] = (
     "rendering_npi", "source_year", "provider_name", "provider_entity_type", "provider_specialty",
@@ -93,9 +92,9 @@ SERVICE_LINE_COLUMNS: tuple[str, ...] = (
 )
 
 
-def provider_service_year(silver: DataFrame) -> DataFrame:
+def provider_service_year(latest_lines: DataFrame) -> DataFrame:
     """Every cleaned line of the single latest data year, repeats kept."""
-    return latest_year_lines(silver).select(*SERVICE_LINE_COLUMNS)
+    return latest_lines.select(*SERVICE_LINE_COLUMNS)
 
 
 def _medians(df: DataFrame, keys: list[str], metrics: dict[str, str]) -> DataFrame:
@@ -129,7 +128,7 @@ def specialty_year(py: DataFrame) -> DataFrame:
         "specialty_median_payment_per_beneficiary": "payment_per_beneficiary",
         "specialty_median_payment_per_service": "payment_per_service",
     })
-    joined = join_on_keys(totals, broadcast_if_small(medians), keys, "left")
+    joined = join_on_keys(totals, medians, keys, "left")
     shaped = joined.select(
         *keys, "provider_count", "specialty_total_beneficiary_lines", "specialty_total_services",
         "specialty_total_medicare_payment", "specialty_avg_payment_per_beneficiary",
@@ -148,7 +147,7 @@ def state_year(py: DataFrame) -> DataFrame:
     keys = ["provider_state", "source_year"]
     base = py.filter(F.col("provider_state").isNotNull() & (F.col("provider_state") != ""))
     totals = base.groupBy(*keys).agg(
-        F.countDistinct("rendering_npi").alias("provider_count"),
+        F.count("rendering_npi").alias("provider_count"),  # one row per provider and year
         F.sum("provider_total_beneficiaries").alias("state_total_beneficiary_lines"),
         F.sum("provider_total_services").alias("state_total_services"),
         F.sum("provider_total_medicare_payment").alias("state_total_medicare_payment"),
@@ -174,54 +173,31 @@ def procedure_totals(silver: DataFrame) -> DataFrame:
         F.countDistinct("rendering_npi").alias("provider_count"),
         F.sum(F.col("total_services").cast("bigint")).alias("total_services"),
         F.sum(F.col("total_beneficiaries").cast("bigint")).alias("total_beneficiary_lines"),
-        F.sum("est_total_medicare_payment").alias("total_medicare_payment"))
+        F.sum("est_total_medicare_payment").alias("total_medicare_payment"),
+        F.avg("avg_medicare_payment_amt").alias("avg_payment_per_service"))
 
 
 def procedure_year(silver: DataFrame) -> DataFrame:
     """One row per (procedure code, year) over all cleaned lines.
 
     The mean and median are unweighted over the lines' average payment.  One
-    code can hold a large share of all lines, so its median comes from the
-    range-partitioned order statistics rather than a single-task buffer.  The
-    columns the totals need travel through that one sort, so the lines are
-    scanned once and totals and median come from a single aggregate.
+    code can hold a large share of all lines; its median comes from counts per
+    distinct payment, so neither texts nor repeated payments are sorted.
     """
     keys = ["hcpcs_code", "source_year"]
-    value = "avg_medicare_payment_amt"
-    lines = silver.select(*keys, value, "hcpcs_description", "is_drug_code", "rendering_npi",
-                          "total_services", "total_beneficiaries", "est_total_medicare_payment")
-    pos = ordered_positions(lines, keys, value)
-    m = F.col(GROUP_VALUES)
-    lo = F.floor((m - 1) * F.lit(0.5))
-    rolled = pos.groupBy(*keys).agg(
-        smallest_value("hcpcs_description").alias("hcpcs_description"),
-        F.min("is_drug_code").alias("is_drug_code"),
-        F.countDistinct("rendering_npi").alias("provider_count"),
-        F.sum(F.col("total_services").cast("bigint")).alias("total_services"),
-        F.sum(F.col("total_beneficiaries").cast("bigint")).alias("total_beneficiary_lines"),
-        F.sum("est_total_medicare_payment").alias("total_medicare_payment"),
-        F.avg(value).alias("avg_payment_per_service"),
-        F.max(GROUP_VALUES).alias("_m"),
-        F.max(F.when(F.col(POS) == lo, F.col(value))).alias("_lo"),
-        F.max(F.when(F.col(POS) == lo + 1, F.col(value))).alias("_hi"),
-    )
-    h = (F.col("_m") - 1) * F.lit(0.5)
-    frac = h - F.floor(h)
-    median = F.when(F.col("_m") > 0, F.when((frac == 0) | F.col("_hi").isNull(), F.col("_lo"))
-                    .otherwise(F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac))
-    shaped = rolled.select(
+    medians = exact_quantiles(silver, keys, "avg_medicare_payment_amt", {"median_payment_per_service": 0.5})
+    shaped = join_on_keys(procedure_totals(silver), medians, keys).select(
         "hcpcs_code", "hcpcs_description", "is_drug_code", "source_year", "provider_count",
         "total_services", "total_beneficiary_lines", "total_medicare_payment", "avg_payment_per_service",
-        median.alias("median_payment_per_service"),
-    )
+        "median_payment_per_service")
     return period_change(shaped, ["hcpcs_code"], "source_year", {
         "total_medicare_payment": ("yoy_payment_change", "yoy_payment_pct_change"),
     })
 
 
-def procedure_specialty_mix(silver: DataFrame) -> DataFrame:
+def procedure_specialty_mix(latest_lines: DataFrame) -> DataFrame:
     """Latest-year lines per (procedure code, line-level specialty); NULL specialty kept."""
-    return (latest_year_lines(silver)
+    return (latest_lines
             .groupBy("hcpcs_code", "provider_specialty")
             .agg(F.max("source_year").alias("source_year"),
                  F.countDistinct("rendering_npi").alias("provider_count"),

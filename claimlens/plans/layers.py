@@ -11,11 +11,12 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens.plans import gold, peers
-from claimlens.plans.silver import clean_lines
+from claimlens.plans.silver import clean_lines, latest_year_lines
 from claimlens.sources.bronze import catalogued_lines
-from claimlens.sources.landing import read_catalog, read_landing_parquet, read_state_regions, spread
+from claimlens.sources.landing import read_catalog, read_landing_parquet, read_state_regions
 from claimlens.sources.storage import Workspace
 
 LANDING_TABLE = "provider_service_raw"
@@ -75,19 +76,35 @@ class Layers:
         """The raw layer: a loaded one when given, else the catalogued landing lines."""
         if self._raw is not None:
             return self._raw
-        return catalogued_lines(spread(self.landing), self.catalog)
+        return catalogued_lines(self.landing, self.catalog)
 
     @cached_property
     def silver(self) -> DataFrame:
         return self._keep("silver_service_lines", clean_lines(self.bronze), ["source_year"])
 
+    @cached_property
+    def latest_lines(self) -> DataFrame:
+        """Cleaned lines of the latest data year.
+
+        A stored cleaned layer is pruned by its year partitions.  Otherwise the
+        latest year's files are looked up first, and the landing scan reads no
+        other file's lines.
+        """
+        if self._raw is not None or "silver_service_lines" in self.materialize:
+            return latest_year_lines(self.silver)
+        delivered = self.landing.select(F.col("source_file").alias("file_name")).distinct()
+        dated = self.catalog.join(delivered, "file_name", "left_semi").select("file_name", "source_year")
+        files = dated.groupBy("source_year").agg(F.collect_set("file_name")).orderBy(F.desc("source_year")).first()
+        lines = self.landing.where(F.col("source_file").isin(files[1] if files else []))
+        return clean_lines(catalogued_lines(lines, self.catalog))
+
     @cached_property
     def provider_year(self) -> DataFrame:
         return self._keep("provider_year", gold.provider_year(self.silver), ["source_year"])
 
     @cached_property
     def provider_service_year(self) -> DataFrame:
-        return self._keep("provider_service_year", gold.provider_service_year(self.silver))
+        return self._keep("provider_service_year", gold.provider_service_year(self.latest_lines))
 
     @cached_property
     def specialty_year(self) -> DataFrame:
@@ -111,7 +128,7 @@ class Layers:
 
     @cached_property
     def procedure_specialty_mix(self) -> DataFrame:
-        return self._keep("procedure_specialty_mix", gold.procedure_specialty_mix(self.silver))
+        return self._keep("procedure_specialty_mix", gold.procedure_specialty_mix(self.latest_lines))
 
     @cached_property
     def provider_benchmark(self) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.operators.joins import broadcast_if_small, join_on_keys
+from claimlens.operators.joins import join_on_keys, sized
 from claimlens.operators.positions import (
     GROUP_ROWS,
     group_mad,
@@ -92,9 +92,9 @@ def provider_benchmark(py: DataFrame, peer_key: str = "provider_specialty",
     long = peers.select("*", F.expr(f"stack({len(_METRICS)}, {stack}) as (_metric, _x)"))
 
     pos = ordered_positions(long, cell, "_x")
-    quant = group_quantiles(pos, cell, "_x", {"_p25": 0.25, "_median": 0.5, "_p75": 0.75, "_p90": 0.9})
+    quant = sized(group_quantiles(pos, cell, "_x", {"_p25": 0.25, "_median": 0.5, "_p75": 0.75, "_p90": 0.9}))
     mad = group_mad(pos, cell, "_x", quant, "_median")
-    stats = broadcast_if_small(join_on_keys(quant.drop(GROUP_ROWS), mad, cell, "left").cache())
+    stats = sized(join_on_keys(quant.drop(GROUP_ROWS), mad, cell, "left"))
 
     ranked = join_on_keys(pos.select(*long.columns, GROUP_ROWS, percent_rank().alias("_rank")),
                           stats, cell, "left")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.plans import star as S
@@ -98,11 +98,11 @@ def export_star(star: StarTables, ws: Workspace) -> DataFrame:
     return ws.write(counts, "star_export_report")
 
 
-def read_star(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataFrame]:
+def read_star(ws: Workspace, names: list[str]) -> dict[str, DataFrame]:
     """Published tables by name, also registered as temporary views for SQL."""
     out = {}
     for name in names:
-        df = spark.read.parquet(f"{root}/star/{name}")
+        df = ws.read(f"star/{name}")
         df.createOrReplaceTempView(name)
         out[name] = df
     return out

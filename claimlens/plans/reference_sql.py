@@ -465,3 +465,20 @@ PAYMENT_HISTOGRAM_SQL = _q("""SELECT * FROM (WITH v AS (SELECT log10(provider_to
   SELECT CAST(g.bin AS INTEGER) AS bin, lo + g.bin * (hi - lo) / 60 AS bin_lower, lo + (g.bin + 1) * (hi - lo) / 60
     AS bin_upper, coalesce(c.n, 0) AS row_count
   FROM r, range(60) g(bin) LEFT JOIN c ON c.bin = g.bin WHERE lo IS NOT NULL)""")
+RELEASE_REVISION_DIFF_SQL = f"""
+WITH l AS (SELECT *, {_quantity('Tot_Srvcs')} * TRY_CAST(Avg_Mdcr_Pymt_Amt AS DOUBLE) AS payment,
+    source_file = 'phys_svc_2021_rel1.csv' AS is_old
+  FROM provider_service_raw WHERE source_file IN ('phys_svc_2021_rel1.csv', 'phys_svc_2021_rel2.csv')),
+only_old AS (SELECT * EXCLUDE (source_file, is_old) FROM l WHERE is_old
+  EXCEPT ALL SELECT * EXCLUDE (source_file, is_old) FROM l WHERE NOT is_old),
+only_new AS (SELECT * EXCLUDE (source_file, is_old) FROM l WHERE NOT is_old
+  EXCEPT ALL SELECT * EXCLUDE (source_file, is_old) FROM l WHERE is_old),
+differing AS (SELECT Rndrng_NPI, HCPCS_Cd, Place_Of_Srvc FROM only_old
+  UNION SELECT Rndrng_NPI, HCPCS_Cd, Place_Of_Srvc FROM only_new)
+SELECT l.Rndrng_NPI, l.HCPCS_Cd, l.Place_Of_Srvc,
+  CASE WHEN NOT bool_or(is_old) THEN 'added' WHEN bool_and(is_old) THEN 'removed' ELSE 'changed' END AS change,
+  count(*) FILTER (is_old) AS old_lines, count(*) FILTER (NOT is_old) AS new_lines,
+  sum(payment) FILTER (is_old) AS old_payment, sum(payment) FILTER (NOT is_old) AS new_payment
+FROM l JOIN differing d ON l.Rndrng_NPI = d.Rndrng_NPI AND l.HCPCS_Cd = d.HCPCS_Cd
+  AND l.Place_Of_Srvc IS NOT DISTINCT FROM d.Place_Of_Srvc
+GROUP BY 1, 2, 3"""

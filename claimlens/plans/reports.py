@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions import safe_divide
-from claimlens.operators.joins import broadcast_if_small
+from claimlens.operators.joins import sized
 from claimlens.operators.ranking import top_k, top_k_per_group
 
 
@@ -45,7 +45,7 @@ def top_states(py: DataFrame, year: int | None = None, k: int = 15) -> DataFrame
 
 
 def _with_latest_description(df: DataFrame, dim_hcpcs: DataFrame) -> DataFrame:
-    d = dim_hcpcs.select("hcpcs_code", F.col("hcpcs_description").alias("_desc"))
+    d = sized(dim_hcpcs.select("hcpcs_code", F.col("hcpcs_description").alias("_desc")))
     return df.drop("hcpcs_description").join(d, "hcpcs_code", "left").withColumnRenamed(
         "_desc", "hcpcs_description")
 
@@ -133,8 +133,7 @@ def specialty_ranking(specialty_year: DataFrame) -> DataFrame:
 
 
 def state_detail(state_year: DataFrame, regions: DataFrame) -> DataFrame:
-    lookup = broadcast_if_small(regions.select(F.col("state_code").alias("provider_state"), "state_name",
-                                               "census_region"))
+    lookup = regions.select(F.col("state_code").alias("provider_state"), "state_name", "census_region")
     return state_year.join(lookup, "provider_state", "left").select(
         "provider_state", "state_name", "census_region", "source_year",
         F.col("state_total_medicare_payment").alias("total_payments"), "provider_count",
@@ -159,7 +158,7 @@ def procedure_by_state(service_lines: DataFrame, dim_provider: DataFrame, region
     t = (service_lines.join(states, "rendering_npi", "left")
          .groupBy("hcpcs_code", "provider_state")
          .agg(F.sum("est_total_medicare_payment").alias("total_payment")))
-    lookup = broadcast_if_small(regions.select(F.col("state_code").alias("provider_state"), "state_name"))
+    lookup = regions.select(F.col("state_code").alias("provider_state"), "state_name")
     return t.join(lookup, "provider_state", "left").select(
         "hcpcs_code", "provider_state", "state_name", "total_payment")
 

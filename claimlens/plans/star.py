@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.operators.joins import broadcast_if_small
 from claimlens.plans.peers import flag_columns
 
 
@@ -127,6 +126,7 @@ RELATIONSHIPS: dict[str, tuple[str, dict[str, str]]] = {
     "dim_place_of_service": ("place_of_service", {"fact_provider_service_year": "place_of_service"}),
 }
 
+
 def star_slice(star, fact: str, measures: dict[str, Column],
                by: list[str] | None = None, filters: dict[str, list] | None = None) -> DataFrame:
     """Filter and group a fact by dimension attributes, then evaluate measures.
@@ -159,8 +159,6 @@ def star_slice(star, fact: str, measures: dict[str, Column],
         if fact not in facts:
             raise ValueError(f"{dim} does not filter {fact}")
         label = star[dim].select(F.col(key).alias(facts[fact]), F.col(col).alias(attr.replace(".", "__")))
-        if dim != "dim_provider":
-            label = broadcast_if_small(label)
         df = df.join(label, facts[fact], "left")
         group_cols.append(attr.replace(".", "__"))
     agg = [m.alias(name) for name, m in measures.items()]
@@ -170,7 +168,7 @@ def star_slice(star, fact: str, measures: dict[str, Column],
 def geography_rollup(state_year: DataFrame, regions: DataFrame) -> DataFrame:
     """State payments summed up the region > division > state hierarchy, per year."""
     labelled = state_year.join(
-        broadcast_if_small(regions.withColumnRenamed("state_code", "provider_state")), "provider_state", "left")
+        regions.withColumnRenamed("state_code", "provider_state"), "provider_state", "left")
     hierarchy = ["census_region", "census_division", "state_name"]
     sets = [hierarchy, hierarchy[:2], hierarchy[:1], []]
     grouped = labelled.groupingSets([["source_year", *s] for s in sets], "source_year", *hierarchy)

@@ -12,7 +12,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.operators.joins import broadcast_if_small
 from claimlens.sources.schema import RAW_COLUMNS, require_columns
 
 
@@ -24,15 +23,12 @@ def vintage_of(file_col: str = "source_file"):
 def catalogued_lines(landing: DataFrame, catalog: DataFrame) -> DataFrame:
     """Landing lines whose file is listed in the catalog, with provenance.
 
-    The catalog holds one row per release file, so it is broadcast after a
-    size check; lines of uncatalogued files (for example a superseded
+    Lines of uncatalogued files (for example a superseded
     release) drop out of the inner join.  ``ingested_at`` is the load time,
     one value for the whole load.
     """
     require_columns(landing.columns, RAW_COLUMNS + ("source_file",), "landing lines")
-    files = broadcast_if_small(
-        catalog.select(F.col("file_name").alias("source_file"), F.col("source_year").cast("int"))
-    )
+    files = catalog.select(F.col("file_name").alias("source_file"), F.col("source_year").cast("int"))
     return (
         landing.join(files, "source_file", "inner")
         .select(

@@ -6,9 +6,10 @@ table that already carries ``source_file``.  Columns are always bound by name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.operators.joins import sized
 from claimlens.sources.schema import RAW_COLUMNS, require_columns
 
 
@@ -19,41 +20,59 @@ def read_landing_parquet(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[F.col(c).cast("string") for c in RAW_COLUMNS], F.col("source_file").cast("string"))
 
 
+def bind_by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Comma-separated lines as landing lines, every value found by its file's header.
+
+    ``lines`` has ``source_file`` and ``line``; ``headers`` has one ``source_file`` and
+    ``header`` per file.  Files may order their columns differently and have more of
+    them.  Quoted fields may hold commas and doubled quotes.  Empty fields are NULL; all
+    other text stays as it is.  A header that lacks a raw column is an error.
+    """
+    headers = sized(headers)
+    width = headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+    fields = ", ".join(f"_{i} string" for i in range(width))
+
+    def split(text: str) -> Column:
+        row = F.from_csv(F.col(text), fields, {"quote": '"', "escape": '"'})
+        return F.array(*[row[f"_{i}"] for i in range(width)])
+
+    names = headers.select("source_file", split("header").alias("_names"))
+    places = names.select("source_file", *[F.array_position("_names", c).alias(f"_at_{c}") for c in RAW_COLUMNS])
+    missing = F.array_except(F.array(*[F.lit(c) for c in RAW_COLUMNS]), "_names")
+    short = names.where(F.size(missing) > 0).first()
+    if short is not None:
+        require_columns(short["_names"], RAW_COLUMNS, f"release file {short['source_file']}")
+    split_lines = lines.select("source_file", split("line").alias("_values"))
+    return split_lines.join(places, "source_file").select(
+        *[F.nullif(F.get("_values", F.col(f"_at_{c}").cast("int") - 1), F.lit("")).alias(c) for c in RAW_COLUMNS],
+        "source_file")
+
+
 def read_landing_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Headered CSV release files, read as text and bound by header name.
+    """Headered CSV release files (files or folders of them), read as text and bound by header name.
 
-    Quoted fields may hold commas and doubled quotes.  Each file's base name
-    becomes ``source_file``.  Files with different column orders are read one
-    by one and unioned by name, because a multi-file CSV scan binds the header
-    of one file to all of them.
+    Each file's base name becomes ``source_file``.  A header is the line that names the
+    provider number column, and it is never data.
     """
-    if isinstance(paths, str):
-        paths = [paths]
-    parts = []
-    for p in paths:
-        df = (spark.read.option("header", True).option("escape", '"').option("quote", '"')
-              .option("multiLine", False).option("inferSchema", False).csv(p))
-        require_columns(df.columns, RAW_COLUMNS, f"release file {p}")
-        parts.append(df.select(*RAW_COLUMNS, F.col("_metadata.file_name").alias("source_file")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a read over the session's parallelism when its file layout yields fewer partitions.
-
-    Large landing areas scan as many splits and are left untouched; a small,
-    unsplittable file (one row group) would otherwise run every narrow step
-    that follows in one or two tasks.  Rows are hashed on all their columns:
-    only exact duplicates share a partition, so no key can concentrate the
-    data, and unlike round-robin the hash needs no sort to be deterministic.
+    text = (spark.read.text(paths).where(F.col("value") != "")
+            .select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line")))
+    is_header = F.col("line").contains(RAW_COLUMNS[0])
+    headers = text.groupBy("source_file").agg(
+        F.coalesce(F.min(F.when(is_header, F.col("line"))), F.lit("")).alias("header"))
+    return bind_by_header(text.where(~is_header), headers)
+
+
+def delivered_landing(lines: DataFrame) -> DataFrame:
+    """Landing lines from delivered text lines (``file_name``, ``line_id``, ``line_text``).
+
+    The line with a file's smallest ``line_id`` is its header.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, F.xxhash64(*[F.col(c) for c in df.columns]))
-    return df
+    lines = lines.withColumnRenamed("file_name", "source_file")
+    headers = sized(lines.groupBy("source_file").agg(
+        F.min_by("line_text", "line_id").alias("header"), F.min("line_id").alias("_header_id")))
+    data = lines.join(headers.select("source_file", "_header_id"), "source_file").where("line_id > _header_id")
+    return bind_by_header(data.select("source_file", F.col("line_text").alias("line")),
+                          headers.select("source_file", "header"))
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:

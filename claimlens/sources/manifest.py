@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+CHUNK_BYTES = 8 << 20
+
 
 def file_manifest(landing: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per delivered file and per catalogued file without lines.
@@ -28,12 +36,31 @@ def file_manifest(landing: DataFrame, catalog: DataFrame) -> DataFrame:
         "source_year", "published_at")
 
 
+def _open(path: str):
+    """A delivered file as a byte stream, from a local disk or any store that Arrow reads."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem().open_input_stream("/" + path.removeprefix("file:").lstrip("/"))
+    store, key = fs.FileSystem.from_uri(quote(path, safe=":/@"))
+    return store.open_input_stream(key)
+
+
+def _hash_files(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for files in frames:
+        sums = []
+        for path in files.pop("path"):
+            total = hashlib.sha256()
+            with _open(path) as stream:
+                while chunk := stream.read(CHUNK_BYTES):
+                    total.update(chunk)
+            sums.append(total.hexdigest())
+        yield files.assign(sha256=sums)
+
+
 def file_checksums(spark: SparkSession, path: str) -> DataFrame:
     """Byte size and SHA-256 of each delivered file under ``path``.
 
-    Spark's binary file reader holds one whole file per row, so it is limited
-    to files below 2 GiB.
+    Tasks read their files chunk by chunk, so a file may have any size.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return files.select(F.element_at(F.split("path", "/"), -1).alias("source_file"),
-                        F.col("length").alias("bytes"), F.sha2("content", 256).alias("sha256"))
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+             .select("path", F.element_at(F.split("path", "/"), -1).alias("source_file"), F.col("length").alias("bytes")))
+    return files.mapInPandas(_hash_files, "source_file string, bytes bigint, sha256 string")

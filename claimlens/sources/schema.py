@@ -36,24 +36,12 @@ RAW_COLUMNS: tuple[str, ...] = (
     "Avg_Mdcr_Stdzd_Amt",
 )
 
-PROVENANCE_COLUMNS: tuple[str, ...] = ("source_year", "source_file", "source_vintage", "ingested_at")
-
 # Landing lines: the delivered columns plus the base name of the file they came in.
 LANDING_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS]
     + [T.StructField("source_file", T.StringType(), True)]
 )
 
-BRONZE_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS]
-    + [
-        T.StructField("source_year", T.IntegerType(), True),
-        T.StructField("source_file", T.StringType(), True),
-        T.StructField("source_vintage", T.StringType(), True),
-        T.StructField("ingested_at", T.TimestampType(), True),
-    ]
-)
-
 
 def require_columns(columns: list[str], required: tuple[str, ...], what: str) -> None:
     """Fail when a required column is absent; extra columns are allowed."""

@@ -69,3 +69,51 @@ class Workspace:
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
+
+
+SLOTS = ("a", "b")
+
+
+def _file_status(spark: SparkSession, path: str):
+    """The status of a file or folder in whatever store Spark reads it from; None if there is none."""
+    sc = spark.sparkContext
+    target = sc._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(sc._jsc.hadoopConfiguration())
+    return store.getFileStatus(target) if store.exists(target) else None
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    status = _file_status(spark, path)
+    return status is not None and status.isFile()
+
+
+def finished_at(spark: SparkSession, path: str) -> int:
+    """When the last write of a table finished (milliseconds), by the marker Spark leaves; -1 if none did."""
+    status = _file_status(spark, f"{path}/_SUCCESS")
+    return -1 if status is None else status.getModificationTime()
+
+
+def slots_by_age(spark: SparkSession, root: str, last_table: str = "") -> tuple[str, str]:
+    """The two version folders under ``root``, the older (or unfinished) one first.
+
+    ``last_table`` names the table that a version writes last, where it has several.
+    """
+    older, newer = sorted((f"{root}/{slot}" for slot in SLOTS),
+                          key=lambda path: finished_at(spark, f"{path}/{last_table}".rstrip("/")))
+    return older, newer
+
+
+class LastingTables(Workspace):
+    """Tables that outlast a run, each in its current version and the one before.
+
+    A write replaces the older version and becomes current once it has finished.
+    A stopped write changes nothing for readers, and results of the run before
+    stay readable.  One run at a time may write to the same folder.
+    """
+
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        older, _ = slots_by_age(self.spark, self.path(name))
+        return super().write(df, older.removeprefix(f"{self.root}/"), partition_by)
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(slots_by_age(self.spark, self.path(name))[1])

@@ -19,7 +19,7 @@ def published(spark, data_dir):
     lay = Layers.from_folder(spark, os.path.join(data_dir, "sf0.001"), workspace=ws)
     st = StarTables(lay)
     report = export_star(st, ws)
-    return lay, st, read_star(spark, ws.root, list(st.tables())), report
+    return lay, st, read_star(ws, list(st.tables())), report
 
 
 def test_export_counts_every_table(published):

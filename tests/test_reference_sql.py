@@ -15,6 +15,7 @@ from claimlens.plans import modeling as M
 from claimlens.plans.layers import Layers
 from claimlens.plans.publish import StarTables
 from claimlens.sources.manifest import file_manifest
+from claimlens.plans.revisions import revision_diff
 from claimlens.sources.storage import Workspace
 from tests.compare import compare, duckdb_over
 
@@ -75,6 +76,8 @@ CASES = {
     "provider_trajectory": (lambda L, st: reports.provider_trajectory(st.fact_provider_year), R.PROVIDER_TRAJECTORY_SQL),
     "peer_cell_sizes": (lambda L, st: peers.peer_cell_sizes(L.provider_year), R.PEER_CELL_SIZES_SQL),
     "unparsed_values": (lambda L, st: quality.unparsed_values(L.bronze), R.UNPARSED_VALUES_SQL),
+    "release_revision_diff": (lambda L, st: revision_diff(L.landing, "phys_svc_2021_rel1.csv", "phys_svc_2021_rel2.csv"),
+                              R.RELEASE_REVISION_DIFF_SQL),
     "dim_year": (lambda L, st: st.dim_year, R.DIM_YEAR_SQL),
     "dim_specialty": (lambda L, st: st.dim_specialty, R.DIM_SPECIALTY_SQL),
     "dim_geography": (lambda L, st: st.dim_geography, R.DIM_GEOGRAPHY_SQL),
