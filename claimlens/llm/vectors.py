@@ -6,9 +6,8 @@ and also visits each cell whose border is so close that a partner within the
 threshold could lie beyond it.  Two unit vectors with cosine t are
 ``sqrt(2 - 2t)`` apart, so a partner can be past the border between two
 centroids only if the vector is nearer to that border than this distance;
-``reach`` is the share of it that is searched.  1 finds every pair for certain,
-at the price of more visits.  In high dimensions a pair's difference is hardly
-ever aligned with a border, so the default of 0.5 finds practically all.
+``reach`` is the share of it that is searched.  The default of 1 finds every
+pair; less saves visits but can miss links across borders.
 
 Defined results: a vector that is null, empty or zero, has a null or non-finite
 component, or has a null label links with nothing and is returned with no
@@ -53,13 +52,16 @@ def spherical_kmeans(points: np.ndarray, cells: int, rounds: int = 10, seed: int
 
 
 def fit_cells(nodes: DataFrame, rows_per_cell: int, max_cells: int, sample_rows: int) -> dict[int, np.ndarray]:
-    """Centroids by vector length, fitted on at most ``sample_rows`` vectors chosen by hash."""
-    total = nodes.count()
+    """Centroids by vector length, fitted on at most ``sample_rows`` vectors chosen by hash.
+
+    Their number follows the most frequent label, as only vectors of one label are compared.
+    """
+    most = nodes.groupBy("label", F.size("embedding")).count().agg(F.max("count")).first()[0] or 0
     sample = nodes.orderBy(F.xxhash64("node")).limit(sample_rows).select("embedding").toPandas()["embedding"]
     by_length: dict[int, list] = {}
     for v in sample:
         by_length.setdefault(len(v), []).append(v)
-    cells = max(1, min(max_cells, total // rows_per_cell))
+    cells = max(1, min(max_cells, most // rows_per_cell))
     return {n: spherical_kmeans(unit_rows(vs), cells) for n, vs in by_length.items()}
 
 
@@ -121,7 +123,7 @@ def compare_cells(visiting: DataFrame, threshold: float) -> DataFrame:
     return gathered(left.unionAll(right), [*cell, "p", "q"]).mapInPandas(compare, "node long, other long, links long")
 
 
-def near_duplicates(vectors: DataFrame, space: Workspace, threshold: float = 0.98, reach: float = 0.5,
+def near_duplicates(vectors: DataFrame, space: Workspace, threshold: float = 0.98, reach: float = 1.0,
                     rows_per_cell: int = 2000, max_cells: int = 1024, sample_rows: int = 20_000) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors`` (``vec_id, embedding, label``).
 

@@ -17,7 +17,7 @@ def test_vector_links_match_brute_force(spark):
     rows = [(i, v.tolist(), int(i % 40 % 3)) for i, v in enumerate(near)]
     odd = [(900, None, 1), (901, [0.0] * 16, 1), (902, [float("nan")] * 16, 1), (903, [1.0] * 16, None), (904, [], 1), (905, [1.0, None], 1)]
     frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")
-    got = {r["vec_id"]: r for r in vectors.near_duplicates(frame, Workspace.fresh(spark, "test"), rows_per_cell=20, reach=1.0).collect()}
+    got = {r["vec_id"]: r for r in vectors.near_duplicates(frame, Workspace.fresh(spark, "test"), rows_per_cell=7).collect()}
     unit, label = near / np.linalg.norm(near, axis=1, keepdims=True), np.array([r[2] for r in rows])
     linked = (unit @ unit.T >= 0.98) & (label[:, None] == label[None, :])
     group = np.arange(len(near))
@@ -28,6 +28,14 @@ def test_vector_links_match_brute_force(spark):
     assert all((got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True) for i, *_ in odd)
 
 
+def test_links_across_cell_borders_are_counted(spark):
+    near = np.random.default_rng(9).normal(size=(400, 3))
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(near)], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: r["n_links"] for r in vectors.near_duplicates(frame, Workspace.fresh(spark, "test"), rows_per_cell=40).collect()}
+    unit = near / np.linalg.norm(near, axis=1, keepdims=True)
+    assert [got[i] for i in range(len(near))] == ((unit @ unit.T >= 0.98).sum(axis=1) - 1).tolist()
+
+
 def test_address_rules_and_mined_words(spark):
     pages = [(1, "http://WWW.Example.NET/en/1"), (2, "http://a.net/x?y"), (3, "http://net/"), (4, "http://notnet.example.com/de/3#a"),
              (5, "http://x.org/fr/5.html"), (6, None), (7, "no address"), (8, "http://a.net"), (9, "http://xnet.com/de/")]
