@@ -1,6 +1,8 @@
 """Secrets in documents: candidate strings, with false positives removed by a random forest.
 
-Candidates are runs of 16 or more key characters with a digit.  Most are
+Candidates are runs of 16 or more key characters with a digit, and all quoted
+values assigned to a credential's name, whatever their length and characters.
+A quoted value may contain a run, so candidates can overlap.  Most runs are
 numbers, host names, paths or identifiers.  The forest sees a candidate's
 length, character kinds and transitions, how much of it dictionary words cover,
 whether it belongs to a path or address, and the words next to it.  The
@@ -9,7 +11,8 @@ candidates.
 
 The forest learns from labelled findings.  ``label_findings`` makes them from
 clear cases: values assigned in quotes to a credential's name are secrets;
-plain numbers, host names and paths are harmless; the rest stays unlabelled.
+plain numbers, host names, paths, placeholders and plain words under a mere
+"key" are harmless; the rest stays unlabelled.
 Reviewed findings can be given instead.
 
 Defined results: null and empty texts have no findings and stay as they are.
@@ -35,7 +38,13 @@ from claimlens.sources.storage import Workspace
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.\-]{16,}={0,2}")
 DIGIT = re.compile(r"\d")
 CREDENTIAL = re.compile(r"(?i)token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth")
-ASSIGNED = re.compile(r"(?i)(?:token|secret|passw\w*|pwd|key|credentials?|auth\w*)[\"']?\s*(?:=|:|:=|=>)\s*[\"']$")
+#: A credential's name (not "author"), perhaps with a type, up to the quote that opens its value.
+ASSIGNED = re.compile(r"""(?i)(?:(?:token|secret|pwd|key|credentials?)_?\d*|pass(?:w|phrase)\w*|auth(?!or(?!i[sz]))\w*)["'`]?\]?"""
+                      r"""(?:\s*:\s*\w+)?\s*(?:=|:|:=|=>)\s*[bfru]{0,2}(?:"{3}|'{3}|["'`])$""")
+#: An assigned value in quotes: of several lines in triple quotes or as a key block, else of one line.
+QUOTED = re.compile(r"""(?s)[=:]>?\s*[bfruBFRU]{0,2}(?=("{3}|'{3})(?P<long>.+?)\1|(["'`])(?P<short>-----BEGIN [^"'`]+|(?:\\.|(?!\3)[^\\\n])+)\3)""")
+PLACEHOLDER = re.compile(r"[$%#]?\{.*\}|<.*>|\$\w+|%s|[*.]+")
+PLAIN_WORDS = re.compile(r"[A-Z]?[a-z]{1,12}(?:[ _\-][A-Z]?[a-z]{1,12})*")
 HARMLESS_NAME = re.compile(r"(?i)example|sample|test|dummy|uuid|digest|commit|sha\d*|md5|checksum")
 ADDRESS_BEFORE = re.compile(r"[@/\\]$|://\S*$")
 NUMBER_OR_NAME = re.compile(r"[\d.+\-]+|(?:[A-Za-z\-]+\d{0,4}[./])+[A-Za-z\-]+\d{0,4}")
@@ -50,14 +59,24 @@ def text_key(doc_id: str = "doc_id", text: str = "text"):
     return F.xxhash64(doc_id, text)
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate in a text."""
+    spans = {m.span() for m in CANDIDATE.finditer(text) if DIGIT.search(m[0])}
+    for m in QUOTED.finditer(text):
+        start, end = m.span("long" if m["long"] else "short")
+        if ASSIGNED.search(text, max(0, start - CONTEXT), start):
+            spans.add((start, end))
+    return sorted(spans)
+
+
 def find_candidates(docs: DataFrame) -> DataFrame:
     """Every candidate with its place (in characters) and the text on both sides."""
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [(key, None if nameless else doc_id, m.start(), m[0], text[max(0, m.start() - CONTEXT):m.start()], text[m.end():m.end() + CONTEXT])
+            found = [(key, None if nameless else doc_id, start, text[start:end], text[max(0, start - CONTEXT):start], text[end:end + CONTEXT])
                      for key, nameless, doc_id, text in frame.itertuples(index=False) if text
-                     for m in CANDIDATE.finditer(text) if DIGIT.search(m[0])]
+                     for start, end in candidate_spans(text)]
             yield pd.DataFrame(found, columns=[f.split()[0] for f in FINDING.split(", ")]).astype({"doc_id": "Int64"})
 
     return (docs.select(text_key().alias("text_key"), F.col("doc_id").isNull().alias("nameless"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "text")
@@ -70,8 +89,14 @@ def label_findings(findings: DataFrame) -> DataFrame:
     @F.pandas_udf("int")
     def label(value: pd.Series, before: pd.Series) -> pd.Series:
         def one(v: str, b: str) -> int | None:
-            if ASSIGNED.search(b) and not HARMLESS_NAME.search(b) and not NUMBER_OR_NAME.fullmatch(v):
-                return 1
+            if ASSIGNED.search(b):
+                named = CREDENTIAL.search(b[-30:])
+                if PLACEHOLDER.fullmatch(v) or not named and PLAIN_WORDS.fullmatch(v):
+                    return 0
+                if not HARMLESS_NAME.search(b) and not NUMBER_OR_NAME.fullmatch(v):
+                    return 1
+                if named and v.isdigit():
+                    return None
             return 0 if NUMBER_OR_NAME.fullmatch(v) or ADDRESS_BEFORE.search(b) else None
         return pd.Series([one(v, b) for v, b in zip(value, before)], dtype="Int32")
 
@@ -115,7 +140,7 @@ class Shapes:
         letters = self.letters(value)
         near = before[-30:]
         return (float(min(n, 200)), kinds.count("d") / n, kinds.count("u") / n, sum(a != b for a, b in zip(kinds, kinds[1:])) / n,
-                len(set(value)) / min(n, 64), self.covered(value), float(self.surprise[letters[:-1], letters[1:]].mean()), kinds.count("s") / n,
+                len(set(value)) / min(n, 64), self.covered(value), float(self.surprise[letters[:-1], letters[1:]].mean()) if len(letters) > 1 else 0.0, kinds.count("s") / n,
                 float(bool(ADDRESS_BEFORE.search(before))), float(bool(CREDENTIAL.search(near))), float(bool(ASSIGNED.search(near))),
                 float(bool(HARMLESS_NAME.search(near))))
 
@@ -165,8 +190,9 @@ def masked(docs: DataFrame, secrets: DataFrame) -> DataFrame:
         def one(text: str, found) -> str:
             parts, at = [], 0
             for place in found:
-                parts += [text[at:place["start"]], MASK]
-                at = place["start"] + place["length"]
+                if place["start"] >= at:
+                    parts += [text[at:place["start"]], MASK]
+                at = max(at, place["start"] + place["length"])
             return "".join(parts) + text[at:]
         return pd.Series([t if s is None else one(t, s) for t, s in zip(texts, spans)], dtype=object)
 

@@ -212,6 +212,20 @@ def test_secrets_are_masked_and_harmless_numbers_stay(spark):
     assert clean.where(F.col("text").rlike("card [0-9]{16}")).count() == 60
 
 
+def test_quoted_credentials_of_any_form_are_masked(spark):
+    rng = random.Random(12)  # all credentials are made up for this test
+    key = lambda: hashlib.sha1(str(rng.random()).encode()).hexdigest()
+    common = [f'some words token = "{key()}" and card {rng.randrange(10**15, 10**16)} at host{i % 9}.mail.example.com' for i in range(300)]
+    secret = ['password = "Tr0ub4dor&3"', "db_passwd: 'x!9$k (long) #2 & 7~w^q%zz1234567890abcdef12'", 'API_KEY="QwErTyUiOpAsDfGhJkLz"',
+              '{"secret": "a\\"b;c"}', 'os.environ["DB_PASSWORD"] = "hunter2"', 'pwd = "12345678"', 'password: str = "z"']
+    plain = ['"author": "Jane Doe"', '{"key": "color"}', 'title = "A token of thanks"']
+    frame = spark.createDataFrame(list(enumerate([*common, *secret, *plain])), "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in secret_scan.masked(frame, secret_scan.scan(frame, Workspace.fresh(spark, "test"))).collect()}
+    assert [clean[300 + i] for i in range(10)] == [
+        'password = "<secret>"', "db_passwd: '<secret>'", 'API_KEY="<secret>"', '{"secret": "<secret>"}', 'os.environ["DB_PASSWORD"] = "<secret>"',
+        'pwd = "<secret>"', 'password: str = "<secret>"', *plain]
+
+
 def test_empty_tables(spark, docs):
     none, space = docs.limit(0), Workspace.fresh(spark, "test")
     assert simhash.near_duplicates(none, space).isEmpty()
