@@ -6,8 +6,7 @@ A quoted value may contain a run, so candidates can overlap.  Most runs are
 numbers, host names, paths or identifiers.  The forest sees a candidate's
 length, character kinds and transitions, how much of it dictionary words cover,
 whether it belongs to a path or address, and the words next to it.  The
-dictionary and the usual letter pairs come from the text around all
-candidates.
+dictionary and the usual letter pairs come from the words of all documents.
 
 The forest learns from labelled findings.  ``label_findings`` makes them from
 clear cases: values assigned in quotes to a credential's name are secrets;
@@ -103,10 +102,10 @@ def label_findings(findings: DataFrame) -> DataFrame:
     return findings.withColumn("label", label("value", "before"))
 
 
-def context_words(findings: DataFrame, most: int = 5000) -> list[str]:
-    """The most frequent words of three to twelve letters around all findings."""
-    words = F.explode(F.regexp_extract_all(F.lower(F.concat_ws(" ", "before", "after")), F.lit(r"\b(\p{L}{3,12})\b"), F.lit(1)))
-    counted = findings.select(words.alias("word")).groupBy("word").agg(F.count("*").alias("n")).where("n > 1")
+def common_words(docs: DataFrame, most: int = 50_000) -> list[str]:
+    """The most frequent words of three to twelve letters in all documents."""
+    words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\b(\p{L}{3,12})\b"), F.lit(1)))
+    counted = docs.select(words.alias("word")).groupBy("word").agg(F.count("*").alias("n")).where("n > 1")
     return [r["word"] for r in counted.orderBy(F.desc("n"), "word").limit(most).select("word").collect()]
 
 
@@ -146,9 +145,10 @@ class Shapes:
 
 
 def with_shapes(findings: DataFrame, words: list[str]) -> DataFrame:
+    shapes = Shapes(words)
+
     @F.pandas_udf(", ".join(f"{c} double" for c in SHAPE))
     def measure(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        shapes = Shapes(words)
         for value, before in parts:
             yield pd.DataFrame([shapes.measure(v, b) for v, b in zip(value, before)], columns=SHAPE)
 
@@ -169,7 +169,7 @@ def train(labelled: DataFrame, sample_rows: int = 20_000, trees: int = 30) -> Pi
 def scan(docs: DataFrame, space: Workspace, threshold: float = 0.5) -> DataFrame:
     """``text_key, doc_id, start, length, score, is_secret`` of every candidate in ``docs``."""
     findings = space.write(find_candidates(docs), "candidates")
-    shaped = space.write(with_shapes(label_findings(findings), context_words(findings)), "measured")
+    shaped = space.write(with_shapes(label_findings(findings), common_words(docs)), "measured")
     model = train(shaped)
     if model is None:
         scored = shaped.withColumn("score", F.coalesce("label", F.lit(0)).cast("double"))

@@ -226,6 +226,14 @@ def test_quoted_credentials_of_any_form_are_masked(spark):
         'pwd = "<secret>"', 'password: str = "<secret>"', *plain]
 
 
+def test_dictionary_has_words_far_from_candidates(spark, monkeypatch):
+    used, measure = [], secret_scan.with_shapes
+    monkeypatch.setattr(secret_scan, "with_shapes", lambda findings, words: used.extend(words) or measure(findings, words))
+    rows = [(1, "id = build_4711_harbour_lantern;"), (2, "the harbour and the lantern"), (3, "a lantern at the harbour")]
+    secret_scan.scan(spark.createDataFrame(rows, "doc_id long, text string"), Workspace.fresh(spark, "test")).collect()
+    assert {"harbour", "lantern", "the"} <= set(used)
+
+
 def test_empty_tables(spark, docs):
     none, space = docs.limit(0), Workspace.fresh(spark, "test")
     assert simhash.near_duplicates(none, space).isEmpty()
