@@ -30,10 +30,19 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, Workspace.fresh(spark, "simhash"))
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates.
+
+    It is the one with the smallest id; rows without an id come last, and a hash
+    of all columns decides between rows that share an id.  Of equal rows one stays.
+    """
+    key = "#row"
+    keyed = docs.withColumn(key, F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64(*docs.columns).alias("content")))
+    groups = simhash.near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"), Workspace.fresh(spark, "simhash"))
+    rows = groups.groupBy(F.col("doc_id").alias(key)).agg(F.min("component_id").alias("first"), F.count("*").alias("copies"))
+    chosen = F.col(key) == F.col("first")
+    single = keyed.join(rows.where(~chosen | (F.col("copies") > 1)).select(key), key, "left_anti")
+    repeated = keyed.join(rows.where(chosen & (F.col("copies") > 1)).select(key), key, "left_semi").dropDuplicates([key])
+    return single.unionByName(repeated).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from claimlens.llm import byte_bpe, packing, quality, secret_scan, simhash, token_counts, token_files, toxicity
 from claimlens.sources.storage import Workspace
 
@@ -234,6 +235,14 @@ def test_dictionary_has_words_far_from_candidates(spark, monkeypatch):
     assert {"harbour", "lantern", "the"} <= set(used)
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    words = lambda seed: " ".join(str(random.Random(seed * 1000 + k).random()) for k in range(40))
+    a, b, c, d = map(words, range(4))
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (3, c), (4, c), (4, d), (None, a)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (None, b), (3, c), (4, d)], key=str)
+
+
 def test_empty_tables(spark, docs):
     none, space = docs.limit(0), Workspace.fresh(spark, "test")
     assert simhash.near_duplicates(none, space).isEmpty()
