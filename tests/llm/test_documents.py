@@ -178,6 +178,17 @@ def test_forest_separates_symbol_heavy_documents(spark):
     assert share(1) > 0.99 and share(0) < 0.1
 
 
+def test_forest_separates_repeated_short_lines(spark):
+    rng = random.Random(15)
+    line = lambda: " ".join("".join(rng.choice("abcdefg") for _ in range(rng.randint(2, 8))) for _ in range(4))
+    text = lambda bad: "\n".join([line() for _ in range(24)] + ["read more here\n" + line() for _ in range(rng.randint(8, 30))] * bad)
+    frame = spark.createDataFrame([(i, text(i % 10 == 0), int(i % 10 != 0)) for i in range(400)], "doc_id long, text string, quality int")
+    model = quality.fit(frame.select("doc_id", "text"), frame.select("doc_id", "quality"))
+    kept = frame.select("quality", quality.verdicts(model)("text")["kept"].alias("kept")).collect()
+    share = lambda good: np.mean([r["kept"] for r in kept if r["quality"] == good])
+    assert share(1) > 0.99 and share(0) < 0.3
+
+
 def test_grammar_weighs_clauses():
     scorer = toxicity.ClauseScorer({"foolish": 6})
     score = lambda text: scorer.features(text)[0]
