@@ -12,10 +12,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import byte_bpe, packing, quality, secret_scan, simhash, token_counts, token_files, toxicity, urls, vectors
+from claimlens.llm import (byte_bpe, centroids, collocations, packing, preferences, quality, secret_scan, simhash, token_counts, token_files,
+                           toxicity, urls, vectors)
 from claimlens.sources.storage import Workspace
 
 TOXIC_SCORE = 0.7
+GOOD_SCORE = 0.5
 CONTEXT_TOKENS = 2048
 #: Texts are long, so few of them travel to a Python worker at once.
 ARROW_ROWS = 500
@@ -100,3 +102,21 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     digits = F.concat_ws(",", F.col("ids").cast("array<string>"))
     return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(digits, 256).alias("ids_sha256"),
                        F.sha2("content", 256).alias("decoded_sha256"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language over all documents."""
+    return collocations.collocations(table(spark, folder, "documents"), Workspace.fresh(spark, "phrases"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The k-means cluster of every embedding, with distances and inertia."""
+    return centroids.clustered(table(spark, folder, "embeddings"), Workspace.fresh(spark, "clusters"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned without the held-out third of the labels."""
+    docs = table(spark, folder, "documents")
+    model = preferences.fit(docs, table(spark, folder, "labels").where(~held_out(F.col("doc_id"))))
+    return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), preferences.quality_score(model)("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int")))
