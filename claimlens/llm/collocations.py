@@ -5,10 +5,11 @@ piece of text ends.  Only these longest windows are counted.  A ROLLUP over the
 window's columns sums them by ever shorter beginnings, which gives the count of
 every phrase of every length from one reading of the corpus.
 
-Most windows of a corpus occur once.  A phrase can only be frequent if each pair
-of neighbouring words in it is, so a first pass counts pairs by hash value and
-windows end before a pair whose hash value is too rare.  Pairs that share a
-value can only lengthen windows, so all counts of frequent phrases stay exact.
+Most windows of a corpus occur once.  A phrase can only be frequent if each word
+and each pair of neighbouring words in it is, so a first pass counts both by hash
+value.  Windows end before a pair whose value is too rare, and rare words open
+none.  A shared value can only lengthen windows, so all counts of frequent
+phrases stay exact.
 The filter has ``2 ** filter_bits`` bits whatever the corpus.  It
 saves work while the words per bit stay below ``least_count``; beyond that,
 raise either.
@@ -41,7 +42,7 @@ UPPER, LOWER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
 PLAIN = bytes.maketrans(UPPER + PIECE_ENDS + b"\t", LOWER + PIECE_END * len(PIECE_ENDS) + b" ")
 CHUNK_WORDS = 500_000
 CHUNK_BYTES = 4_000_000
-#: Bits in one stored stretch of the pair filter.
+#: Bits in one stored stretch of the filter.
 STRETCH_BITS = 15
 RANKING_PARTS = 64
 
@@ -62,24 +63,28 @@ class Chunk:
 
     def __init__(self, words: list[bytes], groups: np.ndarray, bits: int):
         coded = pa.array(words, pa.binary()).dictionary_encode()
-        self.names, self.codes, self.groups, self.bits = coded.dictionary, coded.indices.to_numpy().astype(np.int64), groups, bits
+        self.names, self.codes, self.groups = coded.dictionary, coded.indices.to_numpy().astype(np.int64), groups
         distinct = self.names.to_pylist()
         self.is_word = np.array([w != PIECE_END for w in distinct], bool)[self.codes]
         self.hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))[self.codes]
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where a word is followed by another in its piece, and the hash values of these pairs."""
-        at = np.flatnonzero(self.is_word[:-1] & self.is_word[1:])
-        mixed = (self.hashes[at] * np.uint64(0x9E3779B97F4A7C15)) ^ self.hashes[at + 1]
-        return at, (mixed * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - self.bits)
+        self.word_values = (self.hashes * np.uint64(0xA0761D6478BD642F)) >> np.uint64(64 - bits)
+        self.pairs = np.flatnonzero(self.is_word[:-1] & self.is_word[1:])
+        mixed = (self.hashes[self.pairs] * np.uint64(0x9E3779B97F4A7C15)) ^ self.hashes[self.pairs + 1]
+        self.pair_values = (mixed * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - bits)
+
+    def values(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hash values of all words, and of all pairs that stand next to each other in a piece, with their counts."""
+        return np.unique(np.concatenate([self.word_values[self.is_word], self.pair_values]).astype(np.int32), return_counts=True)
 
     def windows(self, frequent: np.ndarray) -> pa.RecordBatch:
-        """Distinct windows with their counts; ``frequent`` is the pair filter."""
+        """Distinct windows with their counts; ``frequent`` is the filter.  A rare word's window is all padding."""
         n = len(self.codes)
-        at, value = self.pairs()
+        passes = lambda value: frequent[value >> np.uint64(3)] >> (value & np.uint64(7)).astype(np.uint8) & 1 == 1
+        common = self.is_word & passes(self.word_values)
         linked = np.zeros(n, bool)
-        linked[at] = frequent[value >> np.uint64(3)] >> (value & np.uint64(7)).astype(np.uint8) & 1
-        leads, open_ = [self.codes + 1], linked.copy()
+        linked[self.pairs] = passes(self.pair_values) & common[self.pairs] & common[self.pairs + 1]
+        leads, open_ = [(self.codes + 1) * common], linked.copy()
         for k in range(1, LONGEST):
             lead, reached = np.zeros(n, np.int64), np.flatnonzero(open_)
             lead[reached] = self.codes[reached + k] + 1
@@ -117,14 +122,14 @@ def chunks(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[tuple[Chunk
         yield Chunk(words, np.concatenate(groups), bits), list(languages)
 
 
-def frequent_pairs(texts: DataFrame, least_count: int, bits: int) -> np.ndarray:
-    """The pair filter: one bit per hash value, set where its pairs occur ``least_count`` times or more."""
+def frequency_filter(texts: DataFrame, least_count: int, bits: int) -> np.ndarray:
+    """One bit per hash value, set where its words and pairs occur ``least_count`` times or more."""
 
     def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, _ in chunks(batches, bits):
-            yield pa.RecordBatch.from_arrays([pa.array(chunk.pairs()[1].astype(np.int32))], names=["value"])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, chunk.values())], names=["value", "n"])
 
-    often = texts.mapInArrow(values, "value int").groupBy("value").count().where(F.col("count") >= least_count)
+    often = texts.mapInArrow(values, "value int, n long").groupBy("value").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
     stored = (often.groupBy(F.shiftright("value", STRETCH_BITS).alias("stretch"))
               .agg(F.bitmap_construct_agg(F.col("value").bitwiseAND((1 << STRETCH_BITS) - 1)).alias("bits")).collect())
     size = 1 << STRETCH_BITS - 3
@@ -137,7 +142,7 @@ def frequent_pairs(texts: DataFrame, least_count: int, bits: int) -> np.ndarray:
 def phrase_counts(docs: DataFrame, least_count: int, filter_bits: int) -> DataFrame:
     """``lang, phrase, size, n``: phrases that occur often enough, and per language all its words (size 0)."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least_count, filter_bits))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequency_filter(texts, least_count, filter_bits))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, languages in chunks(batches, filter_bits):
