@@ -5,9 +5,9 @@ piece of text ends.  Only these longest windows are counted.  A ROLLUP over the
 window's columns sums them by ever shorter beginnings, which gives the count of
 every phrase of every length from one reading of the corpus.
 
-Most windows of a corpus occur once.  A phrase can only be frequent if each word
-and each pair of neighbouring words in it is, so a first pass counts both by hash
-value.  Windows end before a pair whose value is too rare, and rare words open
+Most windows of a corpus occur once.  A phrase can only be frequent if each run
+of words in it is, so words, pairs and runs of three are first counted by hash
+value.  Windows end before a run whose value is too rare, and rare words open
 none.  A shared value can only lengthen windows, so all counts of frequent
 phrases stay exact.
 The filter has ``2 ** filter_bits`` bits whatever the corpus.  It
@@ -22,6 +22,7 @@ corpus has no phrases.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,6 +43,8 @@ UPPER, LOWER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
 PLAIN = bytes.maketrans(UPPER + PIECE_ENDS + b"\t", LOWER + PIECE_END * len(PIECE_ENDS) + b" ")
 CHUNK_WORDS = 500_000
 CHUNK_BYTES = 4_000_000
+#: Longest runs of words known to the filter after each reading of the texts.
+FILTERED = (2, 3)
 #: Bits in one stored stretch of the filter.
 STRETCH_BITS = 15
 RANKING_PARTS = 64
@@ -63,33 +66,39 @@ class Chunk:
 
     def __init__(self, words: list[bytes], groups: np.ndarray, bits: int):
         coded = pa.array(words, pa.binary()).dictionary_encode()
-        self.names, self.codes, self.groups = coded.dictionary, coded.indices.to_numpy().astype(np.int64), groups
+        self.names, self.codes, self.groups, self.bits = coded.dictionary, coded.indices.to_numpy().astype(np.int64), groups, bits
         distinct = self.names.to_pylist()
         self.is_word = np.array([w != PIECE_END for w in distinct], bool)[self.codes]
         self.hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))[self.codes]
 
-        self.word_values = (self.hashes * np.uint64(0xA0761D6478BD642F)) >> np.uint64(64 - bits)
-        self.pairs = np.flatnonzero(self.is_word[:-1] & self.is_word[1:])
-        mixed = (self.hashes[self.pairs] * np.uint64(0x9E3779B97F4A7C15)) ^ self.hashes[self.pairs + 1]
-        self.pair_values = (mixed * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - bits)
-
-    def values(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hash values of all words, and of all pairs that stand next to each other in a piece, with their counts."""
-        return np.unique(np.concatenate([self.word_values[self.is_word], self.pair_values]).astype(np.int32), return_counts=True)
+    def runs(self, frequent: np.ndarray | None, filtered: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one word, two words and so on: where runs of that length begin that may be frequent, and their hash values.
+
+        The filter ``frequent`` knows runs of up to ``filtered`` words.
+        """
+        begins, value = self.is_word, self.hashes
+        for size in range(1, LONGEST + 1):
+            if size > 1:
+                begins, value = begins[:-1] & begins[1:], (value[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ self.hashes[size - 1:]
+            at = np.flatnonzero(begins)
+            short = (value[at] * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - self.bits)
+            if size <= filtered:
+                passed = frequent[short >> np.uint64(3)] >> (short & np.uint64(7)).astype(np.uint8) & 1 == 1
+                at, short = at[passed], short[passed]
+                begins = np.zeros(len(begins), bool)
+                begins[at] = True
+            yield at, short
+
+    def values(self, frequent: np.ndarray | None, filtered: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hash values of the runs that have more than ``filtered`` words and up to ``size``, with their counts."""
+        found = [short for _, short in itertools.islice(self.runs(frequent, filtered), size)][filtered:]
+        return np.unique(np.concatenate(found).astype(np.int32), return_counts=True)
 
     def windows(self, frequent: np.ndarray) -> pa.RecordBatch:
-        """Distinct windows with their counts; ``frequent`` is the filter.  A rare word's window is all padding."""
-        n = len(self.codes)
-        passes = lambda value: frequent[value >> np.uint64(3)] >> (value & np.uint64(7)).astype(np.uint8) & 1 == 1
-        common = self.is_word & passes(self.word_values)
-        linked = np.zeros(n, bool)
-        linked[self.pairs] = passes(self.pair_values) & common[self.pairs] & common[self.pairs + 1]
-        leads, open_ = [(self.codes + 1) * common], linked.copy()
-        for k in range(1, LONGEST):
-            lead, reached = np.zeros(n, np.int64), np.flatnonzero(open_)
-            lead[reached] = self.codes[reached + k] + 1
-            leads.append(lead)
-            open_[:n - k] &= linked[k:]
+        """Distinct windows with their counts.  A rare word's window is all padding."""
+        leads = np.zeros((LONGEST, len(self.codes)), np.int64)
+        for k, (at, _) in enumerate(self.runs(frequent, FILTERED[-1])):
+            leads[k, at] = self.codes[at + k] + 1
         starts = np.flatnonzero(self.is_word)
         key = self.groups[starts]
         for lead in leads:
@@ -123,20 +132,30 @@ def chunks(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[tuple[Chunk
 
 
 def frequency_filter(texts: DataFrame, least_count: int, bits: int) -> np.ndarray:
-    """One bit per hash value, set where its words and pairs occur ``least_count`` times or more."""
+    """One bit per hash value, set where its runs of words occur ``least_count`` times or more.
+
+    Words and pairs are counted first, then runs of three whose pairs are frequent.
+    """
+    result = np.zeros(1 << bits - 3, np.uint8)
+    for filtered, size in itertools.pairwise((0, *FILTERED)):
+        result |= frequent_values(texts, result, filtered, size, least_count, bits)
+    return result
+
+
+def frequent_values(texts: DataFrame, known: np.ndarray, filtered: int, size: int, least_count: int, bits: int) -> np.ndarray:
+    shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, _ in chunks(batches, bits):
-            yield pa.RecordBatch.from_arrays([*map(pa.array, chunk.values())], names=["value", "n"])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, chunk.values(shared.value, filtered, size))], names=["value", "n"])
 
     often = texts.mapInArrow(values, "value int, n long").groupBy("value").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
     stored = (often.groupBy(F.shiftright("value", STRETCH_BITS).alias("stretch"))
               .agg(F.bitmap_construct_agg(F.col("value").bitwiseAND((1 << STRETCH_BITS) - 1)).alias("bits")).collect())
-    size = 1 << STRETCH_BITS - 3
-    result = np.zeros(1 << bits - 3, np.uint8)
+    result = np.zeros((1 << bits - STRETCH_BITS, 1 << STRETCH_BITS - 3), np.uint8)
     for row in stored:
-        result[row["stretch"] * size:(row["stretch"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
-    return result
+        result[row["stretch"]] = np.frombuffer(row["bits"], np.uint8)
+    return result.ravel()
 
 
 def phrase_counts(docs: DataFrame, least_count: int, filter_bits: int) -> DataFrame:
