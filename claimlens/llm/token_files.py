@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from claimlens.llm.tokens import encoder
 from claimlens.sources.storage import Workspace
@@ -118,25 +119,25 @@ class Codebook:
         return out.T.reshape(-1)[:n]
 
 
-def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids``, the 16-bit ids of the whole text with the end id (vocabularies of up to 65,536 entries)."""
-    end = np.array([end_id], "<u2").tobytes()
+def tokenized(docs: DataFrame, tokenizer: str, end_id: int, id_type: str) -> DataFrame:
+    """``doc_id`` and ``ids``, the ids of the whole text with the end id, as ``id_type`` numbers."""
+    end = np.array([end_id], id_type).tobytes()
 
     @F.pandas_udf("binary")
     def ids(texts: pd.Series) -> pd.Series:
         encode = encoder(tokenizer)
-        return pd.Series([np.frombuffer(encode(t), "<u4").astype("<u2").tobytes() + end for t in texts], dtype=object)
+        return pd.Series([np.frombuffer(encode(t), "<u4").astype(id_type).tobytes() + end for t in texts], dtype=object)
 
     return docs.select("doc_id", ids("text").alias("ids"))
 
 
-def id_counts(rows: DataFrame) -> DataFrame:
+def id_counts(rows: DataFrame, id_type: str, size: int) -> DataFrame:
     """``id`` and ``count`` over all documents, summed within each task before the shuffle."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1 << 16, np.int64)
+        total = np.zeros(size, np.int64)
         for frame in frames:
-            total += np.bincount(np.frombuffer(b"".join(frame["ids"]), "<u2"), minlength=len(total))
+            total += np.bincount(np.frombuffer(b"".join(frame["ids"]), id_type), minlength=size)
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"id": seen.astype(np.int64), "count": total[seen]})
 
@@ -145,9 +146,12 @@ def id_counts(rows: DataFrame) -> DataFrame:
 
 def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, space: Workspace, name: str = "tokens") -> str:
     """Encode every document and write the file set; returns its folder."""
-    tokenized(docs, tokenizer, end_id).write.option("compression", "zstd").parquet(space.path(f"{name}-ids"))
+    size = max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1)
+    id_type = "<u2" if size <= 1 << 16 else "<u4"
+    width = np.dtype(id_type).itemsize
+    tokenized(docs, tokenizer, end_id, id_type).write.option("compression", "zstd").parquet(space.path(f"{name}-ids"))
     rows = space.read(f"{name}-ids")
-    counts = id_counts(rows).toPandas()  # at most one row per vocabulary entry
+    counts = id_counts(rows, id_type, size).toPandas()  # at most one row per vocabulary entry
     ids = counts["id"].to_numpy(np.int64)
     lengths = code_lengths(counts["count"].to_numpy(np.int64))
     folder = space.path(name)
@@ -164,12 +168,12 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, space: Works
             for nameless, doc_id, coded in zip(frame["nameless"], frame["doc_id"], frame["ids"]):
                 names.append(None if nameless else doc_id)
                 held.append(coded)
-                size += len(coded) // 2
+                size += len(coded) // width
                 if size >= BLOCK_TOKENS:
-                    yield _block(book, part, start, names, held)
+                    yield _block(book, part, start, names, [np.frombuffer(x, id_type) for x in held])
                     start, size, names, held = start + size, 0, [], []
         if names:
-            yield _block(book, part, start, names, held)
+            yield _block(book, part, start, names, [np.frombuffer(x, id_type) for x in held])
 
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     (ordered.select(F.col("doc_id").isNull().alias("nameless"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "ids")
@@ -177,11 +181,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, space: Works
     return folder
 
 
-def _block(book: Codebook, part: int, start: int, names: list[int | None], held: list[bytes]) -> pd.DataFrame:
-    ids = np.frombuffer(b"".join(held), "<u2")
+def _block(book: Codebook, part: int, start: int, names: list[int | None], held: list[np.ndarray]) -> pd.DataFrame:
+    ids = np.concatenate(held)
     words, checkpoints = book.encode(ids)
     return pd.DataFrame({"part": [part], "start": [start], "n_tokens": [len(ids)], "doc_ids": [names],
-                         "doc_tokens": [[len(x) // 2 for x in held]], "words": [words], "checkpoints": [checkpoints]})
+                         "doc_tokens": [[len(x) for x in held]], "words": [words], "checkpoints": [checkpoints]})
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

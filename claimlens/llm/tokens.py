@@ -1,10 +1,12 @@
 """Token ids of whole texts by the tokenizers library, each distinct word encoded once per worker.
 
-Both kinds of tokenizer used here treat the text before and after a single
-space separately when a visible character follows the space: byte-level
-tokenizers attach the space to what follows, word tokenizers drop it.  So a text's ids are those of its
-space-separated parts, one after the other, and parts repeat.  Each worker
-keeps the ids of the parts it has met; the library encodes only new ones.
+Texts are cut into units that every tokenizer here encodes on their own: words
+of Latin letters with the space before them, the signs after a word, single line
+ends between visible characters, and whatever else lies between such places.
+A single space before a visible character always begins a unit: byte-level
+tokenizers attach it to what follows, word tokenizers drop it.  So a text's ids
+are those of its units, one after the other, and units repeat.  Each worker
+keeps the ids of the units it has met; the library encodes only new ones.
 Texts that contain a special token's opening characters are encoded whole,
 because a special token ends the text before it.
 """
@@ -17,15 +19,21 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-#: A single space before a visible character.
-PART = re.compile(r" (?=\S)")
-#: Latin letters, and the signs after them, which every tokenizer here separates.
-WORD_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ž]+)([!-&(-/:-@\[-`{-~]*)")
-KEPT_PARTS = 150_000
+#: Latin letters, and signs that every tokenizer here separates from them.
+LETTERS, SIGNS = "A-Za-zÀ-ÖØ-öø-įı-ž", r"!-&(-/:-@\[-`{-~"
+UNIT = re.compile(rf" ?[{LETTERS}]++(?=[{SIGNS}]*+(?: \S|\n\S|\Z))"
+                  rf"|(?<=[{LETTERS}])[{SIGNS}]++(?= \S|\n\S|\Z)"
+                  r"|(?<=\S)\n(?=\S)"
+                  r"| ?.+?(?= \S|(?<=\S)\n\S|\Z)", re.DOTALL)
+WORD = re.compile(f"( ?)([{LETTERS}]+)")
+KEPT_PARTS, LONGEST_KEPT = 150_000, 64
 
 
 class Kept(dict):
-    """Values by text part, made once; a full store becomes the older one, and what is used again moves on."""
+    """Values by text part, made once; a full store becomes the older one, and what is used again moves on.
+
+    Parts above ``LONGEST_KEPT`` characters, such as texts without spaces, are made each time.
+    """
 
     def __init__(self):
         super().__init__()
@@ -38,6 +46,8 @@ class Kept(dict):
         value = self.older.get(part)
         if value is None:
             value = self.make(part)
+            if len(part) > LONGEST_KEPT:
+                return value
         if len(self) >= KEPT_PARTS:
             self.older = dict(self)
             self.clear()
@@ -45,30 +55,18 @@ class Kept(dict):
         return value
 
 
-class LeadingSpace(ValueError):
-    """A text part starts with white space, which belongs to the part before it."""
-
+class UnitIds(Kept):
+    """Bytes of the 32-bit ids of text units."""
 
-class PartIds(Kept):
-    """Bytes of the 32-bit ids of text parts that follow ``before``; ``signs`` has those that follow nothing."""
-
-    def __init__(self, tokenizer: Tokenizer, before: str):
+    def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer, self.before = tokenizer, before
-        self.signs = PartIds(tokenizer, "") if before else None
-        self.word = WordIds(tokenizer, before)
-        self.line_end = ids_of(tokenizer, "\n")
-
-    def make(self, part: str) -> bytes:
-        alone = self if self.signs is None else self.signs
-        if split := WORD_AND_SIGNS.fullmatch(part):
-            return self[split[1]] + alone[split[2]] if split[2] else self.word(part)
-        if not part[:1].strip():
-            raise LeadingSpace
-        line, end, rest = part.partition("\n")
-        if end and line[-1:].strip() and rest[:1].strip():
-            return self[line] + self.line_end + alone[rest]
-        return ids_of(self.tokenizer, self.before + part)
+        self.tokenizer = tokenizer
+        self.words = {space: WordIds(tokenizer, space) for space in ("", " ")}
+
+    def make(self, unit: str) -> bytes:
+        if word := WORD.fullmatch(unit):
+            return self.words[word[1]](word[2])
+        return ids_of(self.tokenizer, unit)
 
 
 class WordIds:
@@ -80,13 +78,14 @@ class WordIds:
         self.start = start.removesuffix("a")
         self.lower = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
         self.table = dict(enumerate(byte_characters()))
+        self.coded = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
 
     def __call__(self, word: str) -> bytes:
         if self.lower:
             word = word.lower()
         if not word.isascii():
             word = word.encode().decode("latin-1").translate(self.table)
-        return np.array([t.id for t in self.merge(self.start + word)], "<u4").tobytes()
+        return b"".join([self.coded[t.id] for t in self.merge(self.start + word)])
 
 
 def ids_of(tokenizer: Tokenizer, text: str) -> bytes:
@@ -105,7 +104,7 @@ class TextEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self.after_space = PartIds(tokenizer, " ")
+        self.units = UnitIds(tokenizer)
         specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, specials))) if specials else None
 
@@ -114,12 +113,7 @@ class TextEncoder:
             return b""
         if self.special and self.special.search(text):
             return ids_of(self.tokenizer, text)
-        try:
-            first, *rest = text.split(" ")
-            return ids_of(self.tokenizer, first) + b"".join(map(self.after_space.__getitem__, rest))
-        except LeadingSpace:
-            first, *rest = PART.split(text)
-            return ids_of(self.tokenizer, first) + b"".join(map(self.after_space.__getitem__, rest))
+        return b"".join(map(self.units.__getitem__, UNIT.findall(text)))
 
 
 @functools.lru_cache(maxsize=2)
