@@ -41,7 +41,8 @@ PIECE_ENDS = b".,;:!?\n\v\f\r"
 PIECE_END = b"."
 UPPER, LOWER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
 PLAIN = bytes.maketrans(UPPER + PIECE_ENDS + b"\t", LOWER + PIECE_END * len(PIECE_ENDS) + b" ")
-CHUNK_WORDS = 500_000
+#: Words counted together in one task before their windows go to Spark.
+CHUNK_WORDS = 2_000_000
 CHUNK_BYTES = 4_000_000
 #: Longest runs of words known to the filter after each reading of the texts.
 FILTERED = (2, 3)
@@ -64,12 +65,10 @@ def stretches(text: bytes) -> Iterator[bytes]:
 class Chunk:
     """Words of many texts in one row, as codes into their dictionary; piece ends stand between pieces."""
 
-    def __init__(self, words: list[bytes], groups: np.ndarray, bits: int):
-        coded = pa.array(words, pa.binary()).dictionary_encode()
-        self.names, self.codes, self.groups, self.bits = coded.dictionary, coded.indices.to_numpy().astype(np.int64), groups, bits
-        distinct = self.names.to_pylist()
-        self.is_word = np.array([w != PIECE_END for w in distinct], bool)[self.codes]
-        self.hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))[self.codes]
+    def __init__(self, names: list[bytes], codes: np.ndarray, groups: np.ndarray, bits: int):
+        self.names, self.codes, self.groups, self.bits = names, codes, groups, bits
+        self.is_word = np.array([w != PIECE_END for w in names], bool)[codes]
+        self.hashes = np.fromiter(map(xxhash.xxh64_intdigest, names), np.uint64, len(names))[codes]
 
     def runs(self, frequent: np.ndarray | None, filtered: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For one word, two words and so on: where runs of that length begin that may be frequent, and their hash values.
@@ -96,39 +95,57 @@ class Chunk:
 
     def windows(self, frequent: np.ndarray) -> pa.RecordBatch:
         """Distinct windows with their counts.  A rare word's window is all padding."""
-        leads = np.zeros((LONGEST, len(self.codes)), np.int64)
+        leads = np.zeros((LONGEST, len(self.codes)), np.int32)
         for k, (at, _) in enumerate(self.runs(frequent, FILTERED[-1])):
             leads[k, at] = self.codes[at + k] + 1
         starts = np.flatnonzero(self.is_word)
-        key = self.groups[starts]
+        key = self.groups[starts].astype(np.int64)
         for lead in leads:
             key = pd.factorize(key * (len(self.names) + 1) + lead[starts])[0]
         _, first, counts = np.unique(key, return_index=True, return_counts=True)
         first = starts[first]
-        names = pa.concat_arrays([pa.array([b""], pa.binary()), self.names]).cast(pa.string())
+        names = pa.array([b"", *self.names], pa.binary()).cast(pa.string())
         return pa.RecordBatch.from_arrays([pa.array(self.groups[first]), *(names.take(pa.array(lead[first])) for lead in leads), pa.array(counts)],
                                           names=["group", *WORDS, "n"])
 
 
+class Collector:
+    """Gathers texts as word codes until there are enough for a chunk."""
+
+    def __init__(self):
+        self.index: dict[bytes, int] = {}
+        self.codes: list[np.ndarray] = []
+        self.groups: list[np.ndarray] = []
+        self.size = 0
+
+    def add(self, stretch: bytes, group: int) -> None:
+        found = stretch.replace(PIECE_END, b" " + PIECE_END + b" ").split()
+        found.append(PIECE_END)
+        words = pa.array(found, pa.binary()).dictionary_encode()
+        known = np.array([self.index.setdefault(w, len(self.index)) for w in words.dictionary.to_pylist()], np.int32)
+        self.codes.append(known[words.indices.to_numpy()])
+        self.groups.append(np.full(len(found), group, np.int32))
+        self.size += len(found)
+
+    def chunk(self, bits: int) -> Chunk:
+        return Chunk(list(self.index), np.concatenate(self.codes), np.concatenate(self.groups), bits)
+
+
 def chunks(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[tuple[Chunk, list[str]]]:
     """Chunks of words from batches of language and text, with the names of the languages seen so far."""
     languages: dict[str, int] = {}
-    words: list[bytes] = []
-    groups: list[np.ndarray] = []
+    held = Collector()
     for batch in batches:
         texts = batch.column(1).cast(pa.large_binary())
         for language, text in zip(batch.column(0).to_pylist(), texts):
             group = languages.setdefault(language, len(languages))
             for stretch in stretches(text.as_py() or b""):
-                found = stretch.replace(PIECE_END, b" " + PIECE_END + b" ").split()
-                found.append(PIECE_END)
-                words += found
-                groups.append(np.full(len(found), group))
-                if len(words) >= CHUNK_WORDS:
-                    yield Chunk(words, np.concatenate(groups), bits), list(languages)
-                    words, groups = [], []
-    if words:
-        yield Chunk(words, np.concatenate(groups), bits), list(languages)
+                held.add(stretch, group)
+                if held.size >= CHUNK_WORDS:
+                    yield held.chunk(bits), list(languages)
+                    held = Collector()
+    if held.size:
+        yield held.chunk(bits), list(languages)
 
 
 def frequency_filter(texts: DataFrame, least_count: int, bits: int) -> np.ndarray:
