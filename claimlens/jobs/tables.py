@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.plans import peers
+from claimlens.plans import costs, history, peers
 from claimlens.plans.layers import Layers
-from claimlens.sources.storage import LastingTables
+from claimlens.sources.storage import LastingTables, Workspace
 
 ALL_TABLES = ("silver_service_lines", "provider_year", "provider_service_year", "specialty_year", "state_year",
               "procedure_year", "procedure_specialty_mix", "provider_benchmark", "provider_outlier")
@@ -68,6 +68,27 @@ def peer_gate_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return layers(spark, folder, peer_key="provider_state").provider_benchmark
 
 
+def mix_adjusted_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Each provider's yearly payments against the national price of the same services."""
+    return costs.mix_adjusted_cost(layers(spark, folder, materialize=set()).silver)
+
+
+def payment_growth_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each procedure's yearly payment change by volume, price, and entry or exit."""
+    return costs.payment_growth_drivers(layers(spark, folder, materialize={"procedure_totals"}).procedure_totals)
+
+
+def geographic_cost_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's cost against the nation, by payment rates and by utilization."""
+    return costs.geographic_cost_drivers(layers(spark, folder, materialize=set()).silver)
+
+
+def provider_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every provider's attributes with the years they were valid, written; ``attributes_in`` looks up one year."""
+    past = history.attribute_history(layers(spark, folder, materialize=set()).provider_year)
+    return Workspace.fresh(spark, "history").write(past, "provider_attribute_history")
+
+
 def table_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows and sorted distinct years per table, as one union of one-row aggregates."""
     out = None

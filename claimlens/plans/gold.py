@@ -68,6 +68,11 @@ def provider_year(silver: DataFrame) -> DataFrame:
         F.avg("avg_medicare_payment_amt").alias("provider_avg_payment_per_service_line"),
         F.count_if(c("is_near_suppression_threshold")).alias("n_near_suppression_lines"),
     )
+    return with_ratios_and_change(rolled)
+
+
+def with_ratios_and_change(rolled: DataFrame) -> DataFrame:
+    """Complete rolled-up provider-years by their ratios and the change from each provider's year before."""
     with_ratios = rolled.select(
         "*",
         safe_divide("provider_total_medicare_payment", "provider_total_services").alias("payment_per_service"),

@@ -181,3 +181,36 @@ def provider_outlier(bench: DataFrame) -> DataFrame:
         F.lit(True).alias("is_high_cost_outlier"),
         F.lit(METHODOLOGY_DISCLAIMER).alias("methodology_disclaimer"),
     )
+
+
+QUANTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75, "p90": 0.9}
+#: Size of a stored summary; its rank error is about 2.3 / SUMMARY_SIZE ** 0.9, a quarter of a percent.
+SUMMARY_SIZE = 2000
+
+
+def peer_summaries(bench: DataFrame) -> DataFrame:
+    """One mergeable quantile summary per specialty and year, for each payment measure.
+
+    A summary takes some kilobytes whatever the size of its cell, and a new year only adds new ones.
+    """
+    return bench.groupBy("provider_specialty", "source_year").agg(
+        F.count(F.lit(1)).alias("peer_group_size"),
+        *[F.kll_sketch_agg_double(F.col(c), SUMMARY_SIZE).alias(c) for c in _METRICS.values()])
+
+
+def approximate_quantiles(summaries: DataFrame, min_peers: int = MIN_PEERS) -> DataFrame:
+    """Approximate peer quantiles per specialty and year, and per specialty over all its years (NULL year).
+
+    The all-years rows come from merged summaries, never from the provider-years.
+    """
+    merged = summaries.groupBy("provider_specialty").agg(
+        F.lit(None).cast("int").alias("source_year"), F.sum("peer_group_size").alias("peer_group_size"),
+        *[F.kll_merge_agg_double(c, SUMMARY_SIZE).alias(c) for c in _METRICS.values()])
+    rows = summaries.unionByName(merged)
+
+    def quantile(measure: str, p: float) -> Column:
+        known = (F.col("peer_group_size") >= min_peers) & (F.kll_sketch_get_n_double(measure) > 0)
+        return F.when(known, F.kll_sketch_get_quantile_double(measure, F.lit(p)))
+
+    return rows.select("provider_specialty", "source_year", "peer_group_size",
+                       *[quantile(m, p).alias(f"{name}_{m}") for m in _METRICS.values() for name, p in QUANTILES.items()])

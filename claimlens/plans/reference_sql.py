@@ -482,3 +482,88 @@ SELECT l.Rndrng_NPI, l.HCPCS_Cd, l.Place_Of_Srvc,
 FROM l JOIN differing d ON l.Rndrng_NPI = d.Rndrng_NPI AND l.HCPCS_Cd = d.HCPCS_Cd
   AND l.Place_Of_Srvc IS NOT DISTINCT FROM d.Place_Of_Srvc
 GROUP BY 1, 2, 3"""
+
+MIX_ADJUSTED_COST_SQL = LAYERS + """,
+priced AS (
+  SELECT * FROM silver WHERE total_services > 0 AND est_total_medicare_payment IS NOT NULL
+),
+prices AS (
+  SELECT hcpcs_code, place_of_service, source_year, sum(est_total_medicare_payment) / sum(total_services) AS price
+  FROM priced GROUP BY ALL
+),
+costs AS (
+  SELECT l.rendering_npi, l.source_year, sum(l.est_total_medicare_payment) AS actual_payment, sum(l.total_services * p.price) AS expected_payment
+  FROM priced l JOIN prices p ON l.hcpcs_code IS NOT DISTINCT FROM p.hcpcs_code AND l.source_year = p.source_year
+    AND l.place_of_service IS NOT DISTINCT FROM p.place_of_service
+  GROUP BY ALL
+)
+SELECT rendering_npi, source_year, provider_specialty, actual_payment, expected_payment,
+  actual_payment / NULLIF(expected_payment, 0) AS cost_index
+FROM costs JOIN provider_year USING (rendering_npi, source_year)
+"""
+
+PAYMENT_GROWTH_DRIVERS_SQL = LAYERS + """,
+steps AS (
+  SELECT source_year AS y, lag(source_year) OVER (ORDER BY source_year) AS p FROM (SELECT DISTINCT source_year FROM proc_base)
+),
+pairs AS (
+  SELECT DISTINCT hcpcs_code, y, p FROM steps JOIN proc_base ON source_year IN (y, p) WHERE p IS NOT NULL
+),
+known AS (
+  SELECT k.hcpcs_code, k.y, coalesce(a.total_medicare_payment, 0) AS m1, coalesce(a.total_services, 0) AS s1,
+    coalesce(b.total_medicare_payment, 0) AS m0, coalesce(b.total_services, 0) AS s0
+  FROM pairs k LEFT JOIN proc_base a ON a.hcpcs_code = k.hcpcs_code AND a.source_year = k.y
+  LEFT JOIN proc_base b ON b.hcpcs_code = k.hcpcs_code AND b.source_year = k.p
+)
+SELECT hcpcs_code, y AS source_year, m1 - m0 AS payment_change,
+  CASE WHEN s0 > 0 AND s1 > 0 THEN (s1 - s0) * m0 / s0 ELSE 0 END AS volume_effect,
+  CASE WHEN s0 > 0 AND s1 > 0 THEN m1 - s1 * m0 / s0 ELSE 0 END AS price_effect,
+  CASE WHEN s0 > 0 AND s1 > 0 THEN 0 ELSE m1 - m0 END AS entry_exit_effect
+FROM known
+"""
+
+GEOGRAPHIC_COST_DRIVERS_SQL = LAYERS + """,
+kept AS (
+  SELECT p.provider_state, p.source_year, s.total_services * s.avg_medicare_payment_amt AS actual,
+    s.total_services * s.avg_medicare_standardized_amt AS standardized, s.total_beneficiaries AS beneficiaries
+  FROM silver s JOIN provider_year p USING (rendering_npi, source_year)
+  WHERE s.total_services IS NOT NULL AND s.total_beneficiaries IS NOT NULL AND s.avg_medicare_payment_amt IS NOT NULL
+    AND s.avg_medicare_standardized_amt IS NOT NULL AND p.provider_state <> ''
+),
+ratios AS (
+  SELECT provider_state, source_year, sum(actual) / NULLIF(sum(beneficiaries), 0) AS per_beneficiary,
+    sum(standardized) / NULLIF(sum(beneficiaries), 0) AS standardized, sum(actual) / NULLIF(sum(standardized), 0) AS rate
+  FROM kept GROUP BY GROUPING SETS ((provider_state, source_year), (source_year))
+)
+SELECT s.provider_state, s.source_year, s.per_beneficiary AS payment_per_beneficiary,
+  s.standardized AS standardized_payment_per_beneficiary, s.rate AS payment_rate,
+  s.per_beneficiary / NULLIF(n.per_beneficiary, 0) AS relative_cost,
+  s.standardized / NULLIF(n.standardized, 0) AS utilization_index, s.rate / NULLIF(n.rate, 0) AS price_index
+FROM ratios s JOIN ratios n ON s.source_year = n.source_year AND n.provider_state IS NULL WHERE s.provider_state IS NOT NULL
+"""
+
+PROVIDER_ATTRIBUTE_HISTORY_SQL = LAYERS + """,
+marked AS (
+  SELECT *, row(provider_name, provider_entity_type, provider_specialty, provider_state, provider_zip5, provider_ruca_code,
+    provider_ruca_desc, is_medicare_participating) AS attributes FROM provider_year
+),
+changes AS (
+  SELECT *, CASE WHEN row_number() OVER w > 1 AND attributes IS NOT DISTINCT FROM lag(attributes) OVER w THEN 0 ELSE 1 END AS starts
+  FROM marked WINDOW w AS (PARTITION BY rendering_npi ORDER BY source_year)
+),
+runs AS (
+  SELECT *, sum(starts) OVER (PARTITION BY rendering_npi ORDER BY source_year) AS run FROM changes
+),
+intervals AS (
+  SELECT rendering_npi, run, min(source_year) AS valid_from, any_value(attributes) AS attributes, count(*) AS observed_years,
+    min(provider_name) AS provider_name, min(provider_entity_type) AS provider_entity_type, min(provider_specialty) AS provider_specialty,
+    min(provider_state) AS provider_state, min(provider_zip5) AS provider_zip5, min(provider_ruca_code) AS provider_ruca_code,
+    min(provider_ruca_desc) AS provider_ruca_desc, bool_and(is_medicare_participating) AS is_medicare_participating,
+    sum(provider_total_medicare_payment) AS total_medicare_payment
+  FROM runs GROUP BY rendering_npi, run
+)
+SELECT rendering_npi, valid_from, lead(valid_from) OVER w - 1 AS valid_to, lead(valid_from) OVER w IS NULL AS is_current,
+  provider_name, provider_entity_type, provider_specialty, provider_state, provider_zip5, provider_ruca_code, provider_ruca_desc,
+  is_medicare_participating, observed_years, total_medicare_payment
+FROM intervals WINDOW w AS (PARTITION BY rendering_npi ORDER BY valid_from)
+"""

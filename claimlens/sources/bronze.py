@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from claimlens.sources.schema import RAW_COLUMNS, require_columns
 
 
+RAW_LAYER_SCHEMA = ", ".join(f"`{c}` string" for c in (*RAW_COLUMNS, "source_file", "source_vintage")) + (
+    ", source_year int, ingested_at timestamp")
+
+
 def vintage_of(file_col: str = "source_file"):
     """Release label: the file name without its final ``.csv``."""
     return F.regexp_replace(F.col(file_col), r"\.csv$", "")
@@ -63,29 +67,34 @@ def write_raw_layer(lines: DataFrame, path: str) -> None:
 
 
 def read_raw_layer(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
+    df = spark.read.schema(RAW_LAYER_SCHEMA).parquet(path)
     return df.select(*RAW_COLUMNS, "source_year", "source_file", "source_vintage", "ingested_at")
 
 
 def replace_file(spark: SparkSession, lines: DataFrame, path: str, file_name: str) -> None:
     """Replace one file's partition of an existing raw layer with ``lines``.
 
-    A static partition overwrite clears that partition even when ``lines`` is
-    empty, which a dynamic overwrite would not; every other partition is kept.
     Replacement is keyed by file name alone, whatever year the old rows had.
     """
-    table = f"raw_layer_{uuid.uuid4().hex}"
+    replace_partition(spark, lines.filter(F.col("source_file") == F.lit(file_name)), path, file_name)
+
+
+def replace_partition(spark: SparkSession, rows: DataFrame, path: str, file_name: str) -> None:
+    """Replace one file's partition of a table stored by ``source_file``; every other partition is kept.
+
+    A static partition overwrite clears that partition even when ``rows`` is
+    empty, which a dynamic overwrite would not.
+    """
+    table = f"stored_{uuid.uuid4().hex}"
     view = f"reload_{uuid.uuid4().hex}"
-    cols = ", ".join(f"`{c}`" for c in RAW_COLUMNS + ("source_year", "source_vintage", "ingested_at"))
-    spark.sql(
-        f"CREATE TABLE {table} ({', '.join(f'`{c}` STRING' for c in RAW_COLUMNS)}, "
-        "source_year INT, source_vintage STRING, ingested_at TIMESTAMP, source_file STRING) "
-        f"USING parquet PARTITIONED BY (source_file) LOCATION '{path}'"
-    )
+    stored = [f for f in rows.schema.fields if f.name != "source_file"]
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored)
+    spark.sql(f"CREATE TABLE {table} ({columns}, source_file STRING) USING parquet PARTITIONED BY (source_file) LOCATION '{path}'")
     try:
-        lines.filter(F.col("source_file") == F.lit(file_name)).createOrReplaceTempView(view)
+        rows.createOrReplaceTempView(view)
         spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (source_file = :file) SELECT {cols} FROM {view}",
+            f"INSERT OVERWRITE TABLE {table} PARTITION (source_file = :file) "
+            f"SELECT {', '.join(f'`{f.name}`' for f in stored)} FROM {view}",
             args={"file": file_name},
         )
     finally:

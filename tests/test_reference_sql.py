@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from claimlens.plans import measures, peers, quality, reports
+from claimlens.plans import costs, history, measures, peers, quality, reports
 from claimlens.plans import reference_sql as R
 from claimlens.plans import star as S
 from claimlens.plans import modeling as M
@@ -78,6 +78,10 @@ CASES = {
     "unparsed_values": (lambda L, st: quality.unparsed_values(L.bronze), R.UNPARSED_VALUES_SQL),
     "release_revision_diff": (lambda L, st: revision_diff(L.landing, "phys_svc_2021_rel1.csv", "phys_svc_2021_rel2.csv"),
                               R.RELEASE_REVISION_DIFF_SQL),
+    "mix_adjusted_cost": (lambda L, st: costs.mix_adjusted_cost(L.silver), R.MIX_ADJUSTED_COST_SQL),
+    "payment_growth_drivers": (lambda L, st: costs.payment_growth_drivers(L.procedure_totals), R.PAYMENT_GROWTH_DRIVERS_SQL),
+    "geographic_cost_drivers": (lambda L, st: costs.geographic_cost_drivers(L.silver), R.GEOGRAPHIC_COST_DRIVERS_SQL),
+    "provider_attribute_history": (lambda L, st: history.attribute_history(L.provider_year), R.PROVIDER_ATTRIBUTE_HISTORY_SQL),
     "dim_year": (lambda L, st: st.dim_year, R.DIM_YEAR_SQL),
     "dim_specialty": (lambda L, st: st.dim_specialty, R.DIM_SPECIALTY_SQL),
     "dim_geography": (lambda L, st: st.dim_geography, R.DIM_GEOGRAPHY_SQL),
