@@ -1,15 +1,17 @@
 """Secrets in documents: candidate strings, with false positives removed by a random forest.
 
-Candidates are runs of 16 or more key characters with a digit, and all quoted
-values assigned to a credential's name, whatever their length and characters.
-A quoted value may contain a run, so candidates can overlap.  Most runs are
+Candidates are runs of 16 or more key characters with a digit, all quoted
+values assigned to a credential's name, whatever their length and characters,
+and short unquoted ones with a digit or sign: after a password's or token's name,
+or between user name and host.
+A value may contain a run, so candidates can overlap.  Most runs are
 numbers, host names, paths or identifiers.  The forest sees a candidate's
 length, character kinds and transitions, how much of it dictionary words cover,
 whether it belongs to a path or address, and the words next to it.  The
 dictionary and the usual letter pairs come from the words of all documents.
 
 The forest learns from labelled findings.  ``label_findings`` makes them from
-clear cases: values assigned in quotes to a credential's name are secrets;
+clear cases: values assigned to a credential's name are secrets;
 plain numbers, host names, paths, placeholders and plain words under a mere
 "key" are harmless; the rest stays unlabelled.
 Reviewed findings can be given instead.
@@ -32,6 +34,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.operators.joins import sized
 from claimlens.sources.storage import Workspace
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.\-]{16,}={0,2}")
@@ -42,6 +45,10 @@ ASSIGNED = re.compile(r"""(?i)(?:(?:token|secret|pwd|key|credentials?)_?\d*|pass
                       r"""(?:\s*:\s*\w+)?\s*(?:=|:|:=|=>)\s*[bfru]{0,2}(?:"{3}|'{3}|["'`])$""")
 #: An assigned value in quotes: of several lines in triple quotes or as a key block, else of one line.
 QUOTED = re.compile(r"""(?s)[=:]>?\s*[bfruBFRU]{0,2}(?=("{3}|'{3})(?P<long>.+?)\1|(["'`])(?P<short>-----BEGIN [^"'`]+|(?:\\.|(?!\3)[^\\\n])+)\3)""")
+#: An unquoted value: assigned to the name of a password, secret or token, after a user name in an address, or given to a command.
+BARE_NAME = r"(?:pass(?:w|phrase)\w*|pwd|secret|token|(?:api|access|private|secret)[_-]?key)_?\d*\s*(?:=|:)\s*"
+BARE = re.compile(rf"""(?i)(?:{BARE_NAME}|://[^\s:/@]+:|(?:-u|--user)[ =][^\s:"']+:)(?=[^\s"'`]*[^\sA-Za-z"'`])([^\s"'`,;<>{{}}@]{{4,}})""")
+BARE_BEFORE = re.compile(rf"""(?i)(?:{BARE_NAME}|://[^\s:/@]+:|(?:-u|--user)[ =][^\s:"']+:)$""")
 PLACEHOLDER = re.compile(r"[$%#]?\{.*\}|<.*>|\$\w+|%s|[*.]+")
 PLAIN_WORDS = re.compile(r"[A-Z]?[a-z]{1,12}(?:[ _\-][A-Z]?[a-z]{1,12})*")
 HARMLESS_NAME = re.compile(r"(?i)example|sample|test|dummy|uuid|digest|commit|sha\d*|md5|checksum")
@@ -65,9 +72,15 @@ def candidate_spans(text: str) -> list[tuple[int, int]]:
         start, end = m.span("long" if m["long"] else "short")
         if ASSIGNED.search(text, max(0, start - CONTEXT), start):
             spans.add((start, end))
+    spans.update(m.span(1) for m in BARE.finditer(text) if not m[1].isalpha())
     return sorted(spans)
 
 
+def assigned(before: str) -> bool:
+    """Whether the text before a value gives it to a credential."""
+    return bool(ASSIGNED.search(before) or BARE_BEFORE.search(before))
+
+
 def find_candidates(docs: DataFrame) -> DataFrame:
     """Every candidate with its place (in characters) and the text on both sides."""
 
@@ -88,7 +101,7 @@ def label_findings(findings: DataFrame) -> DataFrame:
     @F.pandas_udf("int")
     def label(value: pd.Series, before: pd.Series) -> pd.Series:
         def one(v: str, b: str) -> int | None:
-            if ASSIGNED.search(b):
+            if assigned(b):
                 named = CREDENTIAL.search(b[-30:])
                 if PLACEHOLDER.fullmatch(v) or not named and PLAIN_WORDS.fullmatch(v):
                     return 0
@@ -102,11 +115,22 @@ def label_findings(findings: DataFrame) -> DataFrame:
     return findings.withColumn("label", label("value", "before"))
 
 
-def common_words(docs: DataFrame, most: int = 50_000) -> list[str]:
-    """The most frequent words of three to twelve letters in all documents."""
+def common_words(docs: DataFrame, space: Workspace, most: int = 50_000) -> list[str]:
+    """The words of three to twelve letters that are most frequent in all documents, ``most`` at most.
+
+    Words are taken by levels of frequency, each a fifth above the last, so that
+    no more than these words ever reach the driver.
+    """
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\b(\p{L}{3,12})\b"), F.lit(1)))
     counted = docs.select(words.alias("word")).groupBy("word").agg(F.count("*").alias("n")).where("n > 1")
-    return [r["word"] for r in counted.orderBy(F.desc("n"), "word").limit(most).select("word").collect()]
+    levels = space.write(counted.select("word", F.floor(4 * F.log2("n")).alias("level")), "words")
+    taken, lowest = 0, None
+    for row in levels.groupBy("level").count().orderBy(F.desc("level")).collect():  # a few hundred levels at most
+        taken += row["count"]
+        if taken > most:
+            break
+        lowest = row["level"]
+    return [] if lowest is None else sorted(r["word"] for r in levels.where(F.col("level") >= lowest).select("word").collect())
 
 
 class Shapes:
@@ -140,7 +164,7 @@ class Shapes:
         near = before[-30:]
         return (float(min(n, 200)), kinds.count("d") / n, kinds.count("u") / n, sum(a != b for a, b in zip(kinds, kinds[1:])) / n,
                 len(set(value)) / min(n, 64), self.covered(value), float(self.surprise[letters[:-1], letters[1:]].mean()) if len(letters) > 1 else 0.0, kinds.count("s") / n,
-                float(bool(ADDRESS_BEFORE.search(before))), float(bool(CREDENTIAL.search(near))), float(bool(ASSIGNED.search(near))),
+                float(bool(ADDRESS_BEFORE.search(before))), float(bool(CREDENTIAL.search(near))), float(assigned(near)),
                 float(bool(HARMLESS_NAME.search(near))))
 
 
@@ -169,7 +193,7 @@ def train(labelled: DataFrame, sample_rows: int = 20_000, trees: int = 30) -> Pi
 def scan(docs: DataFrame, space: Workspace, threshold: float = 0.5) -> DataFrame:
     """``text_key, doc_id, start, length, score, is_secret`` of every candidate in ``docs``."""
     findings = space.write(find_candidates(docs), "candidates")
-    shaped = space.write(with_shapes(label_findings(findings), common_words(docs)), "measured")
+    shaped = space.write(with_shapes(label_findings(findings), common_words(docs, space)), "measured")
     model = train(shaped)
     if model is None:
         scored = shaped.withColumn("score", F.coalesce("label", F.lit(0)).cast("double"))
@@ -182,8 +206,9 @@ def scan(docs: DataFrame, space: Workspace, threshold: float = 0.5) -> DataFrame
 def masked(docs: DataFrame, secrets: DataFrame) -> DataFrame:
     """``docs`` with each secret of ``secrets`` (rows of ``scan``) replaced by a mark in ``text``; other columns stay."""
     key, places = "#text_key", "#places"
-    by_text = (secrets.where("is_secret").select(F.col("text_key").alias(key), F.struct("start", "length").alias("place")).distinct()
-               .groupBy(key).agg(F.sort_array(F.collect_list("place")).alias(places)))
+    # Written first, so that Spark knows its size and doesn't shuffle the texts to join a small table.
+    by_text = sized(secrets.where("is_secret").select(F.col("text_key").alias(key), F.struct("start", "length").alias("place")).distinct()
+                    .groupBy(key).agg(F.sort_array(F.collect_list("place")).alias(places)))
 
     @F.pandas_udf("string")
     def mask(texts: pd.Series, spans: pd.Series) -> pd.Series:

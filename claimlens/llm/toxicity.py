@@ -35,7 +35,8 @@ from claimlens.sources.storage import Workspace
 TARGETS = frozenset("you your you're du dich dir ihr euch dein tu te toi vous votre usted ustedes eres".split())
 NEGATIONS = frozenset("not never isn't aren't don't nicht kein keine niemals pas jamais nunca".split())
 REPORTS = frozenset("said says wrote writes quoted called sagte schrieb dit écrit dijo escribió".split())
-THREATS = frozenset("kill hurt shoot strangle töten tuer matar".split())
+#: Beginnings of threatening verbs, so that their other forms match too.
+THREATS = ("kill", "hurt", "shoot", "strangl", "töte", "tuer", "matar")
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)*")
 CLAUSE_END = re.compile(r"[.!?;:]\W*$")
@@ -75,9 +76,11 @@ class ClauseScorer(Kept):
         return "".join(map(self.symbol, WORD.findall(word))) + ("." if CLAUSE_END.search(word) else "")
 
     def symbol(self, word: str) -> str:
-        for name, words in (("t", TARGETS), ("n", NEGATIONS), ("r", REPORTS), ("k", THREATS)):
+        for name, words in (("t", TARGETS), ("n", NEGATIONS), ("r", REPORTS)):
             if word in words:
                 return name
+        if word.startswith(THREATS):
+            return "k"
         found = [self.insults[word[:n]] for n in range(SHORTEST, min(len(word), LONGEST) + 1) if word[:n] in self.insults]
         return STRENGTHS[max(found) - 1] if found else "w"
 

@@ -89,9 +89,11 @@ def judged(pages: DataFrame, labels: DataFrame, rules: dict[str, str], support:
     labelled = seen.select(shown.alias("doc_id"), "words").join(known, "doc_id").select("words", "bad")
     needed = min(1.0, max(support, least_pages / max(1, labelled.count())))
     combinations = mined_combinations(labelled, needed, confidence, lift)
-    blocked = (seen.where("rule is null").select("page_id", "words", F.explode("words").alias("index_word"))
+    # By address, as ids may be null or repeated.
+    blocked = (seen.where("rule is null").select("url", "words", F.explode("words").alias("index_word"))
                .join(combinations.withColumnRenamed("words", "needed"), "index_word")
                .where(F.size(F.array_except("needed", "words")) == 0)
-               .groupBy("page_id").agg(F.max("confidence").alias("confidence")))
+               .groupBy("url").agg(F.max("confidence").alias("confidence")))
+    mined = F.when(F.col("rule").isNull(), F.col("confidence"))
     verdict = F.coalesce("ruled", F.when(F.col("confidence").isNotNull(), F.lit("block")).otherwise(F.lit("allow")))
-    return seen.join(blocked, "page_id", "left").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "confidence")
+    return seen.join(blocked, "url", "left").select("page_id", "host", "path", "rule", verdict.alias("verdict"), mined.alias("confidence"))

@@ -238,6 +238,25 @@ def test_quoted_credentials_of_any_form_are_masked(spark):
         'pwd = "<secret>"', 'password: str = "<secret>"', *plain]
 
 
+def test_unquoted_credentials_are_masked(spark):
+    rng = random.Random(13)  # all credentials are made up for this test
+    key = lambda: hashlib.sha1(str(rng.random()).encode()).hexdigest()
+    common = [f'some words token = "{key()}" and card {rng.randrange(10**15, 10**16)} at host{i % 9}.mail.example.com' for i in range(300)]
+    secret = ["DB_PASSWORD=Tr0ub4dor&3", "password: hunter2", "curl -u admin:S3cr3tPass! https://a.example.com", "postgres://app:pa55word@db.example.com/x"]
+    plain = ["The password: choose one you like", "http://www.example.com:8080/a", "note: 4711 tokens: many", "http://example.com/a:b1@c"]
+    frame = spark.createDataFrame(list(enumerate([*common, *secret, *plain])), "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in secret_scan.masked(frame, secret_scan.scan(frame, Workspace.fresh(spark, "test"))).collect()}
+    assert [clean[300 + i] for i in range(8)] == [
+        "DB_PASSWORD=<secret>", "password: <secret>", "curl -u admin:<secret> https://a.example.com", "postgres://app:<secret>@db.example.com/x", *plain]
+
+
+def test_other_forms_of_threats_count():
+    scorer = toxicity.ClauseScorer({})
+    threats = ["I am killing you.", "This hurts you!", "er tötet dich", "we shooted you"]
+    assert all(scorer.features(t)[1] > 0 for t in threats)
+    assert not any(scorer.features(t)[1] for t in ["killing time is fun", "he said killing you", "you are kind"])
+
+
 def test_dictionary_has_words_far_from_candidates(spark, monkeypatch):
     used, measure = [], secret_scan.with_shapes
     monkeypatch.setattr(secret_scan, "with_shapes", lambda findings, words: used.extend(words) or measure(findings, words))

@@ -39,10 +39,15 @@ def test_links_across_cell_borders_are_counted(spark):
 def test_address_rules_and_mined_words(spark):
     pages = [(1, "http://WWW.Example.NET/en/1"), (2, "http://a.net/x?y"), (3, "http://net/"), (4, "http://notnet.example.com/de/3#a"),
              (5, "http://x.org/fr/5.html"), (6, None), (7, "no address"), (8, "http://a.net"), (9, "http://xnet.com/de/")]
+    pages += [(None, "http://bad-deals.example.com/en/x"), (7, "http://bad-deals.example.com/en/y"), (None, "http://news.example.com/en/x")]
     pages += [(100 + i, f"http://{'bad-deals' if i % 2 else 'news'}.example.com/en/{i}") for i in range(200)]
     labels = [(i, int(i % 2 == 0), 0) for i in range(100)]
-    got = {r["page_id"]: r for r in urls.judged(spark.createDataFrame(pages, "page_id long, url string"),
-                                                spark.createDataFrame(labels, "doc_id long, quality int, toxic int"), RULES).collect()}
+    rows = urls.judged(spark.createDataFrame(pages, "page_id long, url string"),
+                                                spark.createDataFrame(labels, "doc_id long, quality int, toxic int"), RULES).collect()
+    got = {r["page_id"]: r for r in rows if r["path"] not in ("/en/x", "/en/y")}
+    assert len(rows) == len(pages)
+    assert {(r["page_id"], r["host"], r["verdict"]) for r in rows if r["path"] in ("/en/x", "/en/y")} == {
+        (None, "bad-deals.example.com", "block"), (7, "bad-deals.example.com", "block"), (None, "news.example.com", "allow")}
     assert [(got[i]["host"], got[i]["path"], got[i]["rule"], got[i]["verdict"]) for i in range(1, 10)] == [
         ("www.example.net", "/en/1", "example.net/en/", "allow"), ("a.net", "/x", "net/", "block"), ("net", "/", "net/", "block"),
         ("notnet.example.com", "/de/3", "example.com/de/", "block"), ("x.org", "/fr/5.html", "org/fr/", "allow"),
