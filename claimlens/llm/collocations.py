@@ -6,10 +6,9 @@ window's columns sums them by ever shorter beginnings, which gives the count of
 every phrase of every length from one reading of the corpus.
 
 Most windows of a corpus occur once.  A phrase can only be frequent if each run
-of words in it is, so words, pairs and runs of three are first counted by hash
-value.  Windows end before a run whose value is too rare, and rare words open
-none.  A shared value can only lengthen windows, so all counts of frequent
-phrases stay exact.
+of words in it is, so pairs and runs of three are first counted by hash value.
+Windows end before a run whose value is too rare.  A shared value can only
+lengthen windows, so all counts of frequent phrases stay exact.
 The filter has ``2 ** filter_bits`` bits whatever the corpus.  It
 saves work while the words per bit stay below ``least_count``; beyond that,
 raise either.
@@ -73,7 +72,7 @@ class Chunk:
     def runs(self, frequent: np.ndarray | None, filtered: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For one word, two words and so on: where runs of that length begin that may be frequent, and their hash values.
 
-        The filter ``frequent`` knows runs of up to ``filtered`` words.
+        The filter ``frequent`` knows runs of two to ``filtered`` words.
         """
         begins, value = self.is_word, self.hashes
         for size in range(1, LONGEST + 1):
@@ -81,7 +80,7 @@ class Chunk:
                 begins, value = begins[:-1] & begins[1:], (value[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ self.hashes[size - 1:]
             at = np.flatnonzero(begins)
             short = (value[at] * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - self.bits)
-            if size <= filtered:
+            if 1 < size <= filtered:
                 passed = frequent[short >> np.uint64(3)] >> (short & np.uint64(7)).astype(np.uint8) & 1 == 1
                 at, short = at[passed], short[passed]
                 begins = np.zeros(len(begins), bool)
@@ -94,7 +93,7 @@ class Chunk:
         return np.unique(np.concatenate(found).astype(np.int32), return_counts=True)
 
     def windows(self, frequent: np.ndarray) -> pa.RecordBatch:
-        """Distinct windows with their counts.  A rare word's window is all padding."""
+        """Distinct windows with their counts."""
         leads = np.zeros((LONGEST, len(self.codes)), np.int32)
         for k, (at, _) in enumerate(self.runs(frequent, FILTERED[-1])):
             leads[k, at] = self.codes[at + k] + 1
@@ -151,10 +150,10 @@ def chunks(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[tuple[Chunk
 def frequency_filter(texts: DataFrame, least_count: int, bits: int) -> np.ndarray:
     """One bit per hash value, set where its runs of words occur ``least_count`` times or more.
 
-    Words and pairs are counted first, then runs of three whose pairs are frequent.
+    Pairs are counted first, then runs of three whose pairs are frequent.
     """
     result = np.zeros(1 << bits - 3, np.uint8)
-    for filtered, size in itertools.pairwise((0, *FILTERED)):
+    for filtered, size in itertools.pairwise((1, *FILTERED)):
         result |= frequent_values(texts, result, filtered, size, least_count, bits)
     return result
 
