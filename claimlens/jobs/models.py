@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators import curves
+from claimlens.plans import cutoffs, practice
+from claimlens.plans import forecast as FC
 from claimlens.plans import modeling as M
 from claimlens.plans.layers import CATALOG_TABLE, LANDING_TABLE, Layers
 from claimlens.plans.reports import year_or_latest
@@ -83,6 +85,10 @@ def leakage_ablation(spark: SparkSession, folder: str, year: int | None = None)
     return M.leakage_ablation(lay.provider_year, year)
 
 
+#: Packages whose code decides what a model run holds.
+MODEL_CODE = ("functions", "jobs", "operators", "plans", "sources")
+
+
 @dataclass
 class ModelRun:
     """Saved artifacts of one training run."""
@@ -97,12 +103,12 @@ class ModelRun:
 
 
 def _code_digest() -> str:
-    """Digest of the library's source, so a changed pipeline never reuses an older run."""
+    """Digest of the source that models depend on, so a changed pipeline never reuses an older run."""
     import claimlens
 
     root = Path(claimlens.__file__).parent
     h = hashlib.sha256()
-    for path in sorted(root.rglob("*.py")):
+    for path in sorted(p for package in MODEL_CODE for p in (root / package).rglob("*.py")):
         h.update(path.relative_to(root).as_posix().encode())
         h.update(path.read_bytes())
     return h.hexdigest()
@@ -249,3 +255,73 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_metrics_table(spark: SparkSession, folder: str) -> DataFrame:
     return model_run(spark, folder).table("model_metrics")
+
+
+def tune_cutoff(run: ModelRun, params: M.Boosting = M.HIGH_COST_BOOSTING) -> float:
+    """The cutoff with the best F1 in the last year before the test year, saved with the run.
+
+    A model of the same kind learns from the years before that one and scores it.
+    The candidates' precision and recall are saved too.
+    """
+    ws = run.workspace
+    if finished_at(ws.spark, ws.path("tuned_cutoff")) < 0:
+        split = M.temporal_split(run.table("high_cost_train"))
+        model = M.fit_high_cost_model(ws.write(split.train, "cutoff_train"), params)
+        scored = ws.write(M.score_high_cost_model(model, split.test), "validation_predictions")
+        ws.write(cutoffs.best_cutoff(ws.write(cutoffs.cutoff_candidates(scored), "cutoff_candidates")), "tuned_cutoff")
+    return run.table("tuned_cutoff").first()["cutoff"]
+
+
+def high_cost_cutoff(spark: SparkSession, folder: str, payment_params: M.Boosting = M.PAYMENT_BOOSTING,
+                     high_cost_params: M.Boosting = M.HIGH_COST_BOOSTING) -> DataFrame:
+    """Precision and recall of the high-cost model at the default cutoff and at one tuned on the year before the test year."""
+    run = model_run(spark, folder, payment_params, high_cost_params)
+    tuned = tune_cutoff(run, high_cost_params)
+    return cutoffs.cutoff_results(run.table("validation_predictions").unionByName(run.table("high_cost_predictions")), tuned)
+
+
+def forecast_run(steps: DataFrame, ws: Workspace) -> Workspace:
+    """Forecast the latest known year and the one after it; save both models, the forecasts and their errors."""
+    latest = steps.agg(F.max("source_year")).first()[0]
+    if latest is None:
+        raise ValueError("no provider-year with a payment to forecast from")
+    parts = []
+    for year in (latest, latest + 1):
+        model = FC.fit_growth(steps, year)
+        model.write().save(ws.path(f"models/payment_{year}"))
+        parts.append(FC.forecast(model, steps, year))
+    ws.write(FC.forecast_errors(ws.write(parts[0].unionByName(parts[1]), "payment_forecast")), "forecast_errors")
+    return ws
+
+
+def _forecast_run(spark: SparkSession, folder: str) -> Workspace:
+    ws = Workspace.fresh(spark, "forecast")
+    py = Layers.from_folder(spark, folder, workspace=ws, materialize={"provider_year"}).provider_year
+    return forecast_run(ws.write(FC.yearly_steps(py), "yearly_steps"), ws)
+
+
+def payment_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each provider's payment forecast for the year after the latest release, and the same for the latest year as a backtest."""
+    return _forecast_run(spark, folder).read("payment_forecast")
+
+
+def payment_forecast_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Backtest error of the payment forecast beside that of repeating the last payment."""
+    return _forecast_run(spark, folder).read("forecast_errors")
+
+
+def _unusual_practices(spark: SparkSession, folder: str) -> tuple[DataFrame, Layers]:
+    _, features, lay = _features(spark, folder)
+    found = practice.multivariate_outliers(features, lay.provider_year, lay.provider_benchmark)
+    return lay.workspace.write(found, "multivariate_outliers"), lay
+
+
+def multivariate_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider-years whose whole practice profile is unusual among specialty peers, written."""
+    return _unusual_practices(spark, folder)[0]
+
+
+def multivariate_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How far unusual practice profiles agree with each payment-based outlier method."""
+    found, lay = _unusual_practices(spark, folder)
+    return practice.multivariate_agreement(found, lay.provider_benchmark)

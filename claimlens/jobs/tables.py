@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.plans import costs, history, peers
+from claimlens.plans import costs, gold, history, peers, similarity
 from claimlens.plans.layers import Layers
 from claimlens.sources.storage import LastingTables, Workspace
 
@@ -89,6 +89,13 @@ def provider_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
     return Workspace.fresh(spark, "history").write(past, "provider_attribute_history")
 
 
+def similar_practices(spark: SparkSession, folder: str) -> DataFrame:
+    """The providers most like each one by procedure mix in the latest year, and its cost against theirs."""
+    space = Workspace.fresh(spark, "similar")
+    lines = space.write(layers(spark, folder, materialize=set()).latest_lines, "latest_lines")
+    return similarity.similar_practices(lines, gold.provider_year(lines), space)
+
+
 def table_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows and sorted distinct years per table, as one union of one-row aggregates."""
     out = None

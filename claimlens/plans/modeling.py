@@ -58,18 +58,22 @@ def _subset(params: Boosting) -> str:
     return "all" if params.feature_sample >= 1.0 else str(params.feature_sample)
 
 
-def payment_features(py: DataFrame, bench: DataFrame) -> DataFrame:
-    """Provider-years with positive payment, prior kept-year lags and peer-group size."""
+def paid_years(py: DataFrame) -> DataFrame:
+    """Provider-years with positive payment and what the provider's kept year before had."""
     kept = py.filter(F.col("provider_total_medicare_payment") > 0)
     w = Window.partitionBy("rendering_npi").orderBy("source_year")
-    lagged = kept.select(
+    return kept.select(
         "rendering_npi", "source_year", "provider_specialty", "provider_state", "provider_entity_type",
         "is_medicare_participating", "provider_ruca_code", "distinct_hcpcs_codes", "service_line_count",
         "provider_total_medicare_payment",
         F.lag("provider_total_medicare_payment").over(w).alias("prior_year_payment"),
         F.lag("service_line_count").over(w).alias("prior_year_service_line_count"))
+
+
+def payment_features(py: DataFrame, bench: DataFrame) -> DataFrame:
+    """Provider-years with positive payment, prior kept-year lags and peer-group size."""
     size = bench.select("rendering_npi", "source_year", "peer_group_size")
-    return lagged.join(size, ["rendering_npi", "source_year"], "left")
+    return paid_years(py).join(size, ["rendering_npi", "source_year"], "left")
 
 
 def high_cost_features(py: DataFrame, bench: DataFrame) -> DataFrame:

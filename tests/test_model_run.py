@@ -10,9 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens.jobs.models import ModelRun, train_and_score
+from claimlens.jobs.models import ModelRun, train_and_score, tune_cutoff
 from claimlens.operators import curves
-from claimlens.plans import measures, quality, reports
+from claimlens.plans import cutoffs, measures, practice, quality, reports
 from claimlens.plans import modeling as M
 from claimlens.plans.layers import Layers
 from claimlens.sources.storage import Workspace
@@ -77,6 +77,27 @@ def test_predictions_and_metrics_agree(run):
     assert sorted(card) == pytest.approx(sorted(expected.values())) and len(card) == 8
 
 
+def test_cutoff_is_tuned_on_the_year_before(run):
+    tuned = tune_cutoff(run, SMALL)
+    assert {r[0] for r in run.table("validation_predictions").select("source_year").distinct().collect()} == {2022}
+    both = run.table("validation_predictions").unionByName(run.table("high_cost_predictions"))
+    rows = cutoffs.cutoff_results(both, tuned).collect()
+    assert {(r["source_year"], r["cutoff_kind"]) for r in rows} == {(y, kind) for y in (2022, 2023) for kind in ("default", "tuned")}
+    assert all(r["true_positives"] + r["false_negatives"] == 4 and r["false_positives"] + r["true_negatives"] == 36 for r in rows)
+    assert all(r["f1"] == 1 for r in rows if r["source_year"] == 2022)
+
+
+def test_organizations_stand_out_among_equal_practices(run):
+    py, bench = run.workspace.read("provider_year"), run.workspace.read("provider_benchmark")
+    found = practice.multivariate_outliers(M.high_cost_features(py, bench), py, bench)
+    rows = found.collect()
+    assert len(rows) == 120
+    for r in rows:
+        assert r["flag_multivariate_method"] == r["is_high_cost_outlier"] == costly(int(r["rendering_npi"]))
+    for r in practice.multivariate_agreement(found, bench).collect():
+        assert r["both"] + r["profile_only"] == 12 and r["payment_only"] + r["neither"] == 108
+
+
 def test_reports_of_predictions(spark):
     rows = [("1", 2023, M.MODEL_PAYMENT, 100.0, 80.0, None), ("2", 2023, M.MODEL_PAYMENT, 50.0, 90.0, None),
             ("1", 2023, M.MODEL_HIGH_COST, 1.0, 0.0, 0.25), ("3", 2023, M.MODEL_HIGH_COST, 0.0, 1.0, 0.75)]
