@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.sources.storage import Workspace
+from claimlens.sources.storage import passing_table
 
 
 def sized(df: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def sized(df: DataFrame) -> DataFrame:
     Spark then broadcasts it below ``spark.sql.autoBroadcastJoinThreshold`` bytes and
     shuffles it above.  A table read from files has a known size already.
     """
-    return Workspace.fresh(df.sparkSession, "lookup").write(df, "table")
+    return passing_table(df)
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

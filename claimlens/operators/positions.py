@@ -14,8 +14,9 @@ From positions follow, without further sorting of the group:
   * any linearly interpolated quantile, picked out by a filtered aggregate,
   * the median absolute deviation, via one more sort of |x - median|.
 
-The numbered rows are checkpointed to the session's checkpoint folder, which
-fixes the numbering once, survives executor loss and cuts the lineage.
+The numbered rows are written to the session's checkpoint folder, which fixes
+the numbering once and survives executor loss; each later step reads only the
+columns it needs.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlens.operators.joins import join_on_keys, sized
+from claimlens.sources.storage import passing_table
 
 POS = "_pos"          # 0-based position of the row in its group (ties in any order)
 FIRST_POS = "_first_pos"  # position of the first row holding the same value
@@ -111,9 +113,8 @@ def ordered_positions(df: DataFrame, keys: list[str], value: str) -> DataFrame:
                   if f.name in compare and isinstance(f.dataType, (T.DoubleType, T.FloatType))}
     out_schema = T.StructType(df.schema.fields + [
         T.StructField(_ID, T.LongType(), False), T.StructField(_TIE, T.LongType(), False)])
-    numbered = (df.withColumn(_SALT, F.xxhash64(*df.columns)).orderBy(*order).drop(_SALT)
-                .mapInArrow(_numbering(compare, float_cols), out_schema)
-                .checkpoint(eager=True)
+    salted = df.withColumn(_SALT, F.xxhash64(*df.columns)).orderBy(*order).drop(_SALT)
+    numbered = (passing_table(salted.mapInArrow(_numbering(compare, float_cols), out_schema))
                 .withColumn(_PID, F.shiftright(F.col(_ID), _ID_SHIFT)))
 
     per_part = numbered.groupBy(_PID, *keys).agg(
@@ -283,8 +284,7 @@ def running_totals(df: DataFrame, order: list[Column], sum_cols: list[str]) -> D
     """
     fields = df.schema.fields + [T.StructField(f"_local_{c}", T.LongType(), False) for c in sum_cols] + [
         T.StructField(_PID, T.LongType(), False)]
-    local = (df.orderBy(*order).mapInArrow(_local_running(sum_cols), T.StructType(fields))
-             .checkpoint(eager=True))
+    local = passing_table(df.orderBy(*order).mapInArrow(_local_running(sum_cols), T.StructType(fields)))
     totals = local.groupBy(_PID).agg(*[F.max(f"_local_{c}").alias(f"_part_{c}") for c in sum_cols])
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_PID, *[F.coalesce(F.sum(f"_part_{c}").over(before), F.lit(0))

@@ -8,6 +8,7 @@ lineage and lets later plans prune by year partition.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from claimlens.plans import gold, peers
 from claimlens.plans.silver import clean_lines, latest_year_lines
 from claimlens.sources.bronze import catalogued_lines
 from claimlens.sources.landing import read_catalog, read_landing_parquet, read_state_regions
-from claimlens.sources.storage import Workspace
+from claimlens.sources.storage import Workspace, passing_tables
 
 LANDING_TABLE = "provider_service_raw"
 CATALOG_TABLE = "release_catalog"
@@ -60,10 +61,13 @@ class Layers:
             **kwargs,
         )
 
-    def _keep(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        if name in self.materialize:
-            return self.workspace.write(df, name, partition_by)
-        return df
+    def _keep(self, name: str, build: Callable[[DataFrame], DataFrame], source: DataFrame,
+              partition_by: list[str] | None = None) -> DataFrame:
+        """The table that ``build`` makes of ``source``; once it is written, its intermediate tables go."""
+        if name not in self.materialize:
+            return build(source)
+        with passing_tables(self.spark):
+            return self.workspace.write(build(source), name, partition_by)
 
     @property
     def regions(self) -> DataFrame:
@@ -80,7 +84,7 @@ class Layers:
 
     @cached_property
     def silver(self) -> DataFrame:
-        return self._keep("silver_service_lines", clean_lines(self.bronze), ["source_year"])
+        return self._keep("silver_service_lines", clean_lines, self.bronze, ["source_year"])
 
     @cached_property
     def latest_lines(self) -> DataFrame:
@@ -100,41 +104,42 @@ class Layers:
 
     @cached_property
     def provider_year(self) -> DataFrame:
-        return self._keep("provider_year", gold.provider_year(self.silver), ["source_year"])
+        return self._keep("provider_year", gold.provider_year, self.silver, ["source_year"])
 
     @cached_property
     def provider_service_year(self) -> DataFrame:
-        return self._keep("provider_service_year", gold.provider_service_year(self.latest_lines))
+        return self._keep("provider_service_year", gold.provider_service_year, self.latest_lines)
 
     @cached_property
     def specialty_year(self) -> DataFrame:
-        return self._keep("specialty_year", gold.specialty_year(self.provider_year))
+        return self._keep("specialty_year", gold.specialty_year, self.provider_year)
 
     @cached_property
     def state_year(self) -> DataFrame:
-        return self._keep("state_year", gold.state_year(self.provider_year))
+        return self._keep("state_year", gold.state_year, self.provider_year)
 
     @cached_property
     def procedure_year(self) -> DataFrame:
-        return self._keep("procedure_year", gold.procedure_year(self.silver))
+        return self._keep("procedure_year", gold.procedure_year, self.silver)
 
     @cached_property
     def specialty_totals(self) -> DataFrame:
-        return self._keep("specialty_totals", gold.specialty_totals(self.provider_year))
+        return self._keep("specialty_totals", gold.specialty_totals, self.provider_year)
 
     @cached_property
     def procedure_totals(self) -> DataFrame:
-        return self._keep("procedure_totals", gold.procedure_totals(self.silver))
+        return self._keep("procedure_totals", gold.procedure_totals, self.silver)
 
     @cached_property
     def procedure_specialty_mix(self) -> DataFrame:
-        return self._keep("procedure_specialty_mix", gold.procedure_specialty_mix(self.latest_lines))
+        return self._keep("procedure_specialty_mix", gold.procedure_specialty_mix, self.latest_lines)
 
     @cached_property
     def provider_benchmark(self) -> DataFrame:
-        bench = peers.provider_benchmark(self.provider_year, self.peer_key, self.min_peers)
-        return self._keep("provider_benchmark", bench)
+        return self._keep("provider_benchmark",
+                          lambda rows: peers.provider_benchmark(rows, self.peer_key, self.min_peers),
+                          self.provider_year)
 
     @cached_property
     def provider_outlier(self) -> DataFrame:
-        return self._keep("provider_outlier", peers.provider_outlier(self.provider_benchmark))
+        return self._keep("provider_outlier", peers.provider_outlier, self.provider_benchmark)

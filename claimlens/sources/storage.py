@@ -11,6 +11,9 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,21 +67,56 @@ class Workspace:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        back = self.spark.read.parquet(self.path(name))
-        return back.select(*df.columns)
+        # The schema is known, so no job has to look it up in the files.
+        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
 
+_passing: ContextVar[list[str] | None] = ContextVar("passing_tables", default=None)
+
+
+def passing_table(df: DataFrame) -> DataFrame:
+    """Write an intermediate table and read it back: computed once, of a known size, and safe from lost executors.
+
+    Inside ``passing_tables`` it is removed when the block ends; elsewhere it stays,
+    because a lazy result may still read it.
+    """
+    space = Workspace.fresh(df.sparkSession, "passing")
+    made = _passing.get()
+    if made is not None:
+        made.append(space.root)
+    return space.write(df, "table")
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """A block that writes its result; the intermediate tables made in it are removed at its end."""
+    made: list[str] = []
+    outer = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(outer)
+        for root in made:
+            store, target = _locate(spark, root)
+            store.delete(target, True)
+
+
 SLOTS = ("a", "b")
 
 
-def _file_status(spark: SparkSession, path: str):
-    """The status of a file or folder in whatever store Spark reads it from; None if there is none."""
+def _locate(spark: SparkSession, path: str):
+    """The store that Spark reads ``path`` from, and the path as that store knows it."""
     sc = spark.sparkContext
     target = sc._jvm.org.apache.hadoop.fs.Path(path)
-    store = target.getFileSystem(sc._jsc.hadoopConfiguration())
+    return target.getFileSystem(sc._jsc.hadoopConfiguration()), target
+
+
+def _file_status(spark: SparkSession, path: str):
+    """The status of a file or folder in whatever store Spark reads it from; None if there is none."""
+    store, target = _locate(spark, path)
     return store.getFileStatus(target) if store.exists(target) else None
 
 

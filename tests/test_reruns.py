@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import os
 
@@ -13,7 +14,7 @@ from claimlens.plans.layers import Layers
 from claimlens.sources import manifest
 from claimlens.sources.landing import delivered_landing, read_landing_csv
 from claimlens.sources.schema import RAW_COLUMNS
-from claimlens.sources.storage import LastingTables
+from claimlens.sources.storage import LastingTables, Workspace, checkpoint_root
 from claimlens.streaming.incremental import incremental_load
 from tests.builders import catalog, cell, file_for, landing
 
@@ -96,3 +97,12 @@ def test_checksum_of_a_file_of_several_chunks(spark, tmp_path):
     (tmp_path / "big file.csv").write_bytes(data)
     row = manifest.file_checksums(spark, str(tmp_path)).first()
     assert (row["bytes"], row["sha256"]) == (len(data), hashlib.sha256(data).hexdigest())
+
+
+def test_written_benchmark_leaves_no_intermediate_tables(spark, data_dir, tmp_path):
+    run_folders = lambda: set(glob.glob(f"{checkpoint_root(spark)}/claimlens/*"))
+    before = run_folders()
+    lay = Layers.from_folder(spark, os.path.join(data_dir, "sf0.001"), workspace=Workspace(spark, str(tmp_path)))
+    assert lay.provider_benchmark.count() > 0
+    assert set(os.listdir(tmp_path)) == {"provider_year", "provider_benchmark"}
+    assert run_folders() == before
