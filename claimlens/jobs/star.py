@@ -11,7 +11,7 @@ from claimlens.plans import quality, reports
 from claimlens.plans import star as S
 from claimlens.plans.layers import Layers
 from claimlens.plans.publish import StarTables, export_star, read_star, reconcile, require_passed
-from claimlens.sources.storage import LastingTables
+from claimlens.sources.storage import LastingTables, Workspace, passing_tables
 
 
 def _star(spark: SparkSession, folder: str, with_models: bool = False) -> StarTables:
@@ -51,6 +51,20 @@ def fact_provider_year(spark: SparkSession, folder: str) -> DataFrame:
     return _star(spark, folder).fact_provider_year
 
 
+def colocated_provider_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The provider-year fact, joined without a shuffle from totals and benchmark stored in matching buckets.
+
+    Worth its extra write where many reports join the two tables again.
+    """
+    lay = Layers.from_folder(spark, folder, materialize={"provider_year"})
+    rows, grain = lay.provider_year, ["rendering_npi", "source_year"]
+    store = Workspace.fresh(spark, "colocated")
+    with passing_tables(spark):
+        totals = store.write_bucketed(rows, "provider_year", grain)
+        benchmark = store.write_bucketed(lay.provider_benchmark, "provider_benchmark", grain)
+    return S.fact_provider_year(totals, benchmark)
+
+
 def _fact(spark: SparkSession, folder: str) -> DataFrame:
     return _star(spark, folder).fact_provider_year
 

@@ -70,6 +70,19 @@ class Workspace:
         # The schema is known, so no job has to look it up in the files.
         return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
+    def write_bucketed(self, df: DataFrame, name: str, keys: list[str], buckets: int | None = None) -> DataFrame:
+        """Write ``df`` divided by a hash of ``keys``, so that later joins and groupings on them need no shuffle.
+
+        Tables that are to be joined need the same keys and number of buckets (by default
+        the session's shuffle partitions).  Spark keeps the layout in its catalog, under a
+        name of its own for each write.
+        """
+        buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        entry = f"{name}_{uuid.uuid4().hex[:12]}"
+        (df.repartition(buckets, *keys).write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
+         .option("path", self.path(name)).saveAsTable(entry))
+        return self.spark.table(entry)
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
