@@ -32,9 +32,10 @@ PROVIDER_YEAR_COLUMNS: tuple[str, ...] = (
 def smallest_value(col: str) -> Column:
     """Smallest non-null value of a column that repeats within each group.
 
-    Taken from the group's set of distinct values, a hash-based aggregate that
-    stays tiny because the value repeats; ``min`` on text would force a
-    sort-based aggregate that sorts every line before pre-aggregating.
+    Taken from the group's set of distinct values, which stays tiny because the
+    value repeats.  Spark hashes these sets for a task's first groups and sorts
+    the task's rows beyond ``spark.sql.objectHashAggregate.sortBased.fallbackThreshold``
+    groups; ``min`` on text always sorts.
     """
     return F.array_min(F.collect_set(F.col(col)))
 
