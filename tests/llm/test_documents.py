@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from claimlens.llm import byte_bpe, packing, quality, secret_scan, simhash, token_counts, token_files, toxicity
+from claimlens.llm.components import smallest_reachable
 from claimlens.sources.storage import Workspace
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -280,3 +281,12 @@ def test_empty_tables(spark, docs):
     assert secret_scan.scan(none, Workspace.fresh(spark, "test")).isEmpty()
     path = token_files.write_token_files(none, tokenizer("byte_bpe_50k.json"), 0, Workspace.fresh(spark, "test"))
     assert token_files.read_token_files(spark, path).isEmpty()
+
+
+def test_groups_never_pass_through_a_broadcast(spark):
+    """Both sides of these joins grow with the documents."""
+    nodes = spark.range(100).select(F.col("id").alias("node"), F.col("id").alias("first_id"))
+    edges = spark.range(1, 50).select(F.col("id").alias("node"), (F.col("id") - 1).alias("other"))
+    groups = smallest_reachable(nodes, edges, Workspace.fresh(spark, "test"))
+    assert groups.where("component_id = 0").count() == 50
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
