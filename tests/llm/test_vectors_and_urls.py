@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from claimlens.llm import urls, vectors
+from claimlens.llm.blocks import gathered
 from claimlens.sources.storage import Workspace
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -36,6 +37,15 @@ def test_links_across_cell_borders_are_counted(spark):
     assert [got[i] for i in range(len(near))] == ((unit @ unit.T >= 0.98).sum(axis=1) - 1).tolist()
 
 
+def test_crowded_cells_copy_few_vectors(spark, monkeypatch):
+    """Each of 3000 vectors in one cell is sent once as a member and once as a visitor."""
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(np.random.default_rng(4).normal(size=(3000, 8)))]
+    sent = []
+    monkeypatch.setattr(vectors, "gathered", lambda frame, keys: sent.append(frame.count()) or gathered(frame, keys))
+    vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), Workspace.fresh(spark, "test"))
+    assert sent == [6000]
+
+
 def test_address_rules_and_mined_words(spark):
     pages = [(1, "http://WWW.Example.NET/en/1"), (2, "http://a.net/x?y"), (3, "http://net/"), (4, "http://notnet.example.com/de/3#a"),
              (5, "http://x.org/fr/5.html"), (6, None), (7, "no address"), (8, "http://a.net"), (9, "http://xnet.com/de/")]
