@@ -147,3 +147,19 @@ def test_preference_weights_are_the_best_fit():
     loss = lambda w: np.log1p(np.exp(-x @ w)).sum() + 0.5 * w @ w
     w = preferences.preference_weights(x)
     assert all(loss(w) <= loss(w + rng.normal(scale=0.01, size=3)) for _ in range(50))
+
+
+def test_ranking_learns_from_every_labelled_document(spark):
+    rows = [(i, f"{text} {'#' * (i % 7)} {'A' * (i % 11)}", q) for i, (_, text, q) in enumerate((ranked_documents()[:24] * 400)[:9001])]
+    docs = spark.createDataFrame([(i, t[:40], q) for i, t, q in rows], "doc_id long, text string, quality int")
+    model = preferences.fit(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    x, good = np.array([preferences.features(t[:40]) for _, t, _ in rows]), np.array([q == 1 for *_, q in rows])
+    assert model.threshold == pytest.approx(np.quantile(x @ model.weights, 1 - good.mean()), abs=1e-9)
+    kinds, place = np.unique(np.column_stack([x, good]), axis=0, return_inverse=True)
+    times = np.bincount(place.ravel())
+    better, worse = kinds[:, -1] == 1, kinds[:, -1] == 0
+    pairs = (kinds[better, None, :-1] - kinds[None, worse, :-1]).reshape(-1, x.shape[1])
+    weight = np.outer(times[better], times[worse]).ravel()
+    loss = lambda w: preferences.PAIR_WEIGHT * np.average(np.logaddexp(0, -pairs @ w), weights=weight) + 0.5 * w @ w
+    best, rng = np.array(model.weights), np.random.default_rng(2)
+    assert all(loss(best) <= loss(best + rng.normal(scale=0.2, size=len(best))) for _ in range(20))
