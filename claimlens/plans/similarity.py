@@ -9,6 +9,8 @@ compared by cosine.  The search works in three steps:
   similar centre.
 * Every mix visits the cells of its ``visits`` most similar centres and is compared
   with all mixes there.  With no more cells than visits the lists are exact.
+* A mix visits its own cell first.  From all others it only brings back what is at
+  least as similar as the last entry of the list it has from there.
 
 A cell of any size is compared in bounded blocks of members and visitors.
 """
@@ -111,8 +113,11 @@ def cell_centres(distinct: DataFrame, count: int, cells: int) -> pd.DataFrame:
     return centres
 
 
-def _searcher(k: int):
-    """Compares the visitors of a cell with all its mixes; each gets its ``k + 1`` most similar providers there."""
+def searcher(k: int):
+    """Compares the visitors of a cell with all its mixes.
+
+    Each gets its ``k + 1`` most similar providers there, without those below its ``least`` similarity.
+    """
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         is_member = rows["members"].notna()
@@ -122,12 +127,13 @@ def _searcher(k: int):
         people = [[(m["npi"], m[COST]) for m in some] for some in members["members"]]
         found = []
         for start in range(0, len(visitors) if people else 0, CHUNK):
-            near = as_matrix(visitors.iloc[start:start + CHUNK], codes) @ cell
+            some = visitors.iloc[start:start + CHUNK]
+            near = as_matrix(some, codes) @ cell
             best = np.argpartition(-near, k, axis=1)[:, :k + 1] if near.shape[1] > k + 1 else np.tile(np.arange(near.shape[1]), (len(near), 1))
-            for similar, places in zip(near, best):
+            for similar, places, least in zip(near, best, some["least"]):
                 places = places[np.argsort(-similar[places], kind="stable")]
                 alike = [{"similarity": min(float(similar[p]), 1.0), "npi": npi, COST: cost}
-                         for p in places if similar[p] > 0 for npi, cost in people[p]]
+                         for p in places if similar[p] > 0 and similar[p] >= least for npi, cost in people[p]]
                 found.append(alike[:k + 1])
         keys = visitors["mix_key"] if people else visitors["mix_key"].iloc[:0]
         return pd.DataFrame({"mix_key": keys.to_numpy(), "found": found})
@@ -135,6 +141,26 @@ def _searcher(k: int):
     return search
 
 
+def _visited(placed: DataFrame, guests: DataFrame, k: int) -> DataFrame:
+    """What the ``guests`` (mixes with a ``cell`` and a ``least`` similarity) find in the cells they visit: ``mix_key, found``."""
+    homes = placed.select("*", F.col("home").alias("cell"))
+    sizes = sized(homes.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / MEMBERS).alias("shelves")).join(  # one row per cell
+        guests.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / VISITORS).alias("parties")), "cell"))
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    one = lambda blocks: F.pmod(F.xxhash64("mix_key"), F.col(blocks))
+    shape = ["mix_key", "codes", "weights", "cell"]
+    stored = homes.join(sizes, "cell").select(*shape, F.lit(None).cast("double").alias("least"), "members",
+                                              one("shelves").alias("shelf"), every("parties").alias("party"))
+    visitors = guests.join(sizes, "cell").select(*shape, "least", F.lit(None).cast(dict(placed.dtypes)["members"]).alias("members"),
+                                                 every("shelves").alias("shelf"), one("parties").alias("party"))
+    return stored.unionByName(visitors).groupBy("cell", "shelf", "party").applyInPandas(searcher(k), f"mix_key string, found {FOUND}")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """One list of ``k + 1`` entries per mix from those of all its visits."""
+    return found.groupBy("mix_key").agg(F.slice(F.sort_array(F.flatten(F.collect_list("found")), asc=False), 1, k + 1).alias("found"))
+
+
 def _median(values: Column) -> Column:
     """Median of an array's non-null values; NULL without any."""
     known = F.sort_array(F.filter(values, lambda v: v.isNotNull()))
@@ -160,18 +186,11 @@ def similar_practices(lines: DataFrame, costs: DataFrame, space: Workspace, k: i
     count = distinct.count()
     cells = math.ceil(count / max(cell_rows, math.isqrt(count))) or 1
     placed = space.write(routed(distinct, cell_centres(distinct, count, cells), visits), "placed_mixes")
-    homes = placed.select("*", F.col("home").alias("cell"))
-    guests = placed.select("*", F.explode("visited").alias("cell"))
-    sizes = sized(homes.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / MEMBERS).alias("shelves")).join(  # one row per cell
-        guests.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / VISITORS).alias("parties")), "cell"))
-    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-    one = lambda blocks: F.pmod(F.xxhash64("mix_key"), F.col(blocks))
-    shape = ["mix_key", "codes", "weights", "cell"]
-    stored = homes.join(sizes, "cell").select(*shape, "members", one("shelves").alias("shelf"), every("parties").alias("party"))
-    visitors = guests.join(sizes, "cell").select(*shape, F.lit(None).cast(dict(distinct.dtypes)["members"]).alias("members"),
-                                                 every("shelves").alias("shelf"), one("parties").alias("party"))
-    found = stored.unionByName(visitors).groupBy("cell", "shelf", "party").applyInPandas(_searcher(k), f"mix_key string, found {FOUND}")
-    lists = found.groupBy("mix_key").agg(F.slice(F.sort_array(F.flatten(F.collect_list("found")), asc=False), 1, k + 1).alias("found"))
+    at_home = placed.select("*", F.col("home").alias("cell"), F.lit(0.0).alias("least"))
+    near = space.write(_best(_visited(placed, at_home, k), k), "lists_at_home")
+    least = near.select("mix_key", F.coalesce(F.get("found.similarity", F.lit(k)), F.lit(0.0)).alias("least"))
+    abroad = (placed.join(least, "mix_key").withColumn("cell", F.explode(F.array_remove("visited", F.col("home")))))
+    lists = _best(near.unionByName(_visited(placed, abroad, k)), k)
 
     others = F.slice(F.filter("found", lambda other: other["npi"] != F.col("rendering_npi")), 1, k)
     listed = providers.join(lists, "mix_key").select("rendering_npi", COST, others.alias("others"))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from claimlens.jobs.models import forecast_run
 from claimlens.operators.isolation import isolation_scores, mean_search_paths
 from claimlens.plans import cutoffs, forecast
-from claimlens.plans.similarity import similar_practices
+from claimlens.plans.similarity import searcher, similar_practices
 from claimlens.sources.storage import Workspace
 
 
@@ -46,6 +47,16 @@ def test_similar_practices_against_all_pairs(spark, cell_rows):
     assert {r["rendering_npi"] for r in got} == set(made) - {"lone"}
 
 
+def test_a_visit_brings_back_only_what_can_enter_the_list():
+    cost = "payment_per_beneficiary"
+    mix = lambda key, angle, members, least: {"mix_key": key, "codes": ["a", "b"], "weights": [np.cos(angle), np.sin(angle)],
+                                              "members": members, "least": least}
+    cell = [mix(f"m{i}", i / 10, [{"npi": f"n{i}", cost: 1.0}], None) for i in range(8)]
+    found = searcher(5)(pd.DataFrame([*cell, mix("first", 0, None, 0.0), mix("later", 0, None, np.cos(0.15))])).set_index("mix_key")["found"]
+    assert [other["npi"] for other in found["first"]] == [f"n{i}" for i in range(6)]
+    assert [other["npi"] for other in found["later"]] == ["n0", "n1"]
+
+
 def test_isolation_scores_do_not_depend_on_blocks(spark):
     rng = np.random.default_rng(4)
     rows = [(f"{i}", group, float(a), float(b)) for group in ("x", None) for i, (a, b) in enumerate(rng.integers(0, 6, (200, 2)))]
