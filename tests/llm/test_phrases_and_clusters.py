@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from claimlens.llm import centroids, collocations, preferences
@@ -71,6 +72,15 @@ def test_no_texts_have_no_phrases(spark):
     assert not collocations.collocations(spark.createDataFrame([], "text string, lang string"), Workspace.fresh(spark, "test")).collect()
 
 
+def test_long_words_fill_a_chunk(monkeypatch):
+    monkeypatch.setattr(collocations, "HELD_BYTES", 1000)
+    texts = ["one " + "x" * 600 + ". two one", "one", "y" * 600, "two"]
+    batch = pa.RecordBatch.from_arrays([pa.array(["en", "de", "en", "en"]), pa.array(texts)], names=["lang", "text"])
+    found = [([(languages[g], chunk.names[c]) for g, c in zip(chunk.groups, chunk.codes)]) for chunk, languages in collocations.chunks(iter([batch]), 27)]
+    assert found == [[("en", b"one"), ("en", b"x" * 600), ("en", b"."), ("en", b"two"), ("en", b"one"), ("en", b"."), ("de", b"one"), ("de", b"."),
+                      ("en", b"y" * 600), ("en", b".")], [("en", b"two"), ("en", b".")]]
+
+
 def test_nearest_centroid_matches_brute_force():
     rng = np.random.default_rng(2)
     for k, spread in ((1, 3), (16, 3), (40, 1), (16, 1 << 23)):
