@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens.operators.boosting import BoostedTrees, Boosting, fit_trees
+from claimlens.operators.boosting import Block, BoostedTrees, Boosting, fit_trees, grow_tree, histogram, sampled
 
 EXACT = Boosting(trees=20, depth=3, learning_rate=0.3, row_sample=1.0, feature_sample=1.0)
 
@@ -44,6 +44,34 @@ def test_jobs_do_not_grow_with_the_trees(spark, points):
     assert jobs(2) == jobs(30)
 
 
+def test_jobs_do_not_grow_with_the_trees_of_a_larger_table(spark):
+    rows = spark.range(260_000).select((F.col("id") % 40).cast("double").alias("x"), (F.col("id") % 40 + F.col("id") % 3).alias("y"))
+
+    def jobs(trees: int) -> int:
+        group = f"larger-{trees}"
+        spark.sparkContext.setJobGroup(group, group)
+        fit_trees(rows, ["x"], [], F.col("y"), params=Boosting(trees=trees, depth=2))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(1) == jobs(4)
+
+
+def test_rows_go_on_from_the_nodes_they_reached():
+    rng = np.random.default_rng(3)
+    codes, starts, params = rng.integers(0, 20, (3, 5000)).astype(np.uint8), np.arange(4) * 20, Boosting(depth=4)
+    block = Block(0, codes, codes[0] * codes[1] / 10.0, np.ones(5000), np.zeros(5000))
+    kept, levels = sampled(block, params, False, 0), []
+
+    def count(at):
+        found = histogram(kept, at)
+        assert (found == histogram(sampled(block, params, False, 0), at)).all()
+        levels.append(at.level)
+        return found
+
+    grow_tree(0, params, starts, count)
+    assert levels == [0, 1, 2, 3]
+
+
 def test_unseen_categories_and_saved_models(spark, points):
     model = fit_trees(points, ["x"], ["kind"], F.col("y"), params=EXACT)
     again = BoostedTrees.from_json(model.to_json())
