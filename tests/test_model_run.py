@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from claimlens.jobs import models, star
 from claimlens.jobs.models import ModelRun, train_and_score, tune_cutoff
 from claimlens.operators import curves
 from claimlens.plans import cutoffs, measures, practice, quality, reports
@@ -59,6 +60,24 @@ def test_a_reloaded_model_scores_as_before(run):
     assert len(again) == 40 and again == stored
 
 
+@pytest.mark.parametrize("job", [star.prediction_detail, models.score_saved_model])
+def test_tables_beside_a_new_model_are_built_once(spark, data_dir, run, monkeypatch, job):
+    written, write = [], Workspace.write
+
+    def noted(self, df, name, *args):
+        written.append(name)
+        return write(self, df, name, *args)
+
+    def trained(spark, lay, *args):
+        assert lay.provider_year.columns and lay.provider_benchmark.columns
+        return run
+
+    monkeypatch.setattr(Workspace, "write", noted)
+    monkeypatch.setattr(models, "train_and_score", trained)
+    assert job(spark, f"{data_dir}/sf0.001").columns
+    assert written.count("provider_year") == written.count("provider_benchmark") == 1
+
+
 def test_predictions_and_metrics_agree(run):
     rows = run.table("model_predictions").collect()
     paid = [r for r in rows if r["model"] == M.MODEL_PAYMENT]
