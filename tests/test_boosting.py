@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens.operators.boosting import Block, BoostedTrees, Boosting, fit_trees, grow_tree, histogram, sampled
+from claimlens.operators.boosting import (Block, BoostedTrees, Boosting, Level, advanced, divided, finished, fit_trees, grow_tree, histogram,
+                                          sampled)
 
 EXACT = Boosting(trees=20, depth=3, learning_rate=0.3, row_sample=1.0, feature_sample=1.0)
 
@@ -72,6 +73,29 @@ def test_rows_go_on_from_the_nodes_they_reached():
     assert levels == [0, 1, 2, 3]
 
 
+def test_inputs_counted_two_by_two_have_the_sums_of_each():
+    rng = np.random.default_rng(4)
+    codes, starts = rng.integers(0, 6, (3, 20_000)).astype(np.uint8), np.arange(4) * 6
+    block = Block(0, codes, rng.random(20_000), rng.random(20_000), np.zeros(20_000))
+    sample = sampled(block, Boosting(), False, 0)
+    found = histogram(sample, Level(starts, np.arange(3), np.full(127, -1), 0, np.zeros(1, int)))
+    assert len(sample.pairs) == 1
+    for sums, slope in zip(found, sample.slopes):
+        assert sums[0] == pytest.approx(np.concatenate([np.bincount(line, slope, 6) for line in codes]))
+
+
+def test_a_tree_adds_the_values_of_the_leaves_that_its_sample_reached():
+    rng = np.random.default_rng(5)
+    codes, starts, params = rng.integers(0, 20, (3, 450_000)).astype(np.uint8), np.arange(4) * 20, Boosting(depth=3)
+    parts = divided(Block(0, codes, codes[0] + codes[1] / 9.0, np.ones(450_000), np.zeros(450_000)))
+    assert len(parts) == 3 and (np.concatenate([part.codes for part in parts], axis=1) == codes).all()
+    samples = [sampled(part, params, False, 0) for part in parts]
+    split, value, _ = grow_tree(0, params, starts, lambda at: sum(histogram(sample, at) for sample in samples))
+    for part, sample in zip(parts, samples):
+        once = finished(part, sample, split, value, starts, 3).margin
+        assert len(set(once)) > 4 and (once == advanced(part, [(split, value)], starts, 3).margin).all()
+
+
 def test_unseen_categories_and_saved_models(spark, points):
     model = fit_trees(points, ["x"], ["kind"], F.col("y"), params=EXACT)
     again = BoostedTrees.from_json(model.to_json())
